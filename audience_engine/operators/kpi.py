@@ -127,12 +127,13 @@ def region_counts(ods: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(ods: DataFrame) -> dict[str, DataFrame]:
+def all_reports(ods: DataFrame, materialize=None) -> dict[str, DataFrame]:
     """The regional counts and the six funnel reports from one scan.
 
     One ``groupingSets`` aggregation computes every report's groups in a
     single pass over the store; each report is then the slice of its
-    grouping set.
+    grouping set. ``materialize`` (for example ``DataFrame.checkpoint``) is
+    applied to the small grouped result so the seven slices share it.
     """
     dim_lists = list(REPORT_DIMENSIONS.values())
     all_dims: list[str] = []
@@ -145,6 +146,8 @@ def all_reports(ods: DataFrame) -> dict[str, DataFrame]:
     grouped = src.groupingSets(sets, F.col("report_date"), *[F.col(d) for d in all_dims]).agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_rows"), *counter_exprs()
     )
+    if materialize is not None:
+        grouped = materialize(grouped)
     reports: dict[str, DataFrame] = {}
     for name, dims in REPORT_DIMENSIONS.items():
         gid = _grouping_id(all_dims, dims)

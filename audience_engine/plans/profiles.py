@@ -26,18 +26,48 @@ class IdentityGraph:
     id_labels: DataFrame
 
 
-def build_graph(store: DataFrame, history: DataFrame | None) -> IdentityGraph:
+@dataclass
+class History:
+    """Earlier profiles as long rows: one record per ``main_id``."""
+
+    records: DataFrame
+    ids: DataFrame
+    tags: DataFrame
+
+    @staticmethod
+    def from_text(profile_history: DataFrame) -> "History":
+        """Profiles stored as ``(main_id, ids, tags)`` text."""
+        return History(
+            profile_history.select("main_id").distinct(),
+            ptext.import_ids(profile_history),
+            ptext.import_tags(profile_history),
+        )
+
+    @staticmethod
+    def from_profiles(profiles: DataFrame) -> "History":
+        """Profiles as ``(main_id, ids array, tags array)``, weights unrounded."""
+        return History(
+            profiles.select("main_id").distinct(),
+            profiles.select("main_id", F.explode("ids").alias("e")).select(
+                "main_id", F.col("e.name").alias("name"), F.col("e.value").alias("value")
+            ),
+            profiles.select("main_id", F.explode("tags").alias("e")).select(
+                "main_id", F.col("e.tag").alias("tag"), F.col("e.weight").alias("weight")
+            ),
+        )
+
+
+def build_graph(store: DataFrame, history: History | None) -> IdentityGraph:
     """Records, edges and component labels of the log rows and profiles given."""
-    hist_ids = ptext.import_ids(history) if history is not None else None
-    records = idg.graph_records(store, history)
-    edges = idg.graph_edges(idg.store_record_ids(store), hist_ids)
+    records = idg.graph_records(store, history.records if history else None)
+    edges = idg.graph_edges(idg.store_record_ids(store), history.ids if history else None)
     record_labels, id_labels = idg.components(records, edges)
     return IdentityGraph(records, edges, record_labels, id_labels)
 
 
 def weighted_record_tags(
     store: DataFrame,
-    history: DataFrame | None,
+    history: History | None,
     dictionary: DataFrame,
     areas: DataFrame | None,
     decay: float = DECAY,
@@ -49,16 +79,14 @@ def weighted_record_tags(
         F.col("uuid").alias("record"), "tag", "weight"
     )
     if history is not None:
-        old = ptext.decay(ptext.import_tags(history), decay).select(
-            F.col("main_id").alias("record"), "tag", "weight"
-        )
+        old = ptext.decay(history.tags, decay).select(F.col("main_id").alias("record"), "tag", "weight")
         tags = tags.unionByName(old)
     return tags
 
 
 def build_profiles(
     store: DataFrame,
-    history: DataFrame | None,
+    history: History | None,
     dictionary: DataFrame,
     areas: DataFrame | None,
     decay: float = DECAY,
@@ -72,7 +100,7 @@ def build_profiles(
 
 
 def _inputs(spark: SparkSession, tables: str):
-    return load_store(spark, tables), read_table(spark, tables, PROFILE_HISTORY)
+    return load_store(spark, tables), History.from_text(read_table(spark, tables, PROFILE_HISTORY))
 
 
 def _graph(spark: SparkSession, tables: str) -> IdentityGraph:
@@ -92,14 +120,13 @@ def all_profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def identity_vertices(spark: SparkSession, tables: str) -> DataFrame:
     store, history = _inputs(spark, tables)
-    hist_ids = ptext.import_ids(history)
-    edges = idg.graph_edges(idg.store_record_ids(store), hist_ids)
-    return idg.vertices(idg.graph_records(store, history), edges)
+    edges = idg.graph_edges(idg.store_record_ids(store), history.ids)
+    return idg.vertices(idg.graph_records(store, history.records), edges)
 
 
 def identity_edges(spark: SparkSession, tables: str) -> DataFrame:
     store, history = _inputs(spark, tables)
-    return idg.graph_edges(idg.store_record_ids(store), ptext.import_ids(history))
+    return idg.graph_edges(idg.store_record_ids(store), history.ids)
 
 
 def connected_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,8 +176,8 @@ def identity_graph_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def identity_triplets(spark: SparkSession, tables: str) -> DataFrame:
     store, history = _inputs(spark, tables)
-    edges = idg.graph_edges(idg.store_record_ids(store), ptext.import_ids(history))
-    records = idg.graph_records(store, history)
+    edges = idg.graph_edges(idg.store_record_ids(store), history.ids)
+    records = idg.graph_records(store, history.records)
     degree = edges.groupBy("name", "value").agg(F.countDistinct("record").alias("degree"))
     return (
         edges.join(records, "record")
