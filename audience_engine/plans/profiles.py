@@ -156,21 +156,13 @@ def component_sizes(spark: SparkSession, tables: str) -> DataFrame:
 
 def identity_graph_counts(spark: SparkSession, tables: str) -> DataFrame:
     g = _graph(spark, tables)
-    records = g.record_labels.agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("component").alias("components")
-    )
-    identifiers = g.id_labels.agg(F.count(F.lit(1)).alias("identifiers"))
-    edges = g.edges.agg(F.count(F.lit(1)).alias("edges"))
-    largest = (
-        g.record_labels.groupBy("component")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.max("n"), F.lit(0)).alias("largest"))
-    )
-    return (
-        records.crossJoin(identifiers)
-        .crossJoin(edges)
-        .crossJoin(largest)
-        .select("records", "identifiers", "edges", "components", "largest")
+    sizes = g.record_labels.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    return spark.range(1).select(
+        g.record_labels.agg(F.count(F.lit(1))).scalar().alias("records"),
+        g.id_labels.agg(F.count(F.lit(1))).scalar().alias("identifiers"),
+        g.edges.agg(F.count(F.lit(1))).scalar().alias("edges"),
+        sizes.agg(F.count(F.lit(1))).scalar().alias("components"),
+        sizes.agg(F.coalesce(F.max("n"), F.lit(0))).scalar().alias("largest"),
     )
 
 
