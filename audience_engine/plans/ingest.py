@@ -50,6 +50,13 @@ def ods_dedup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def record_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Each store record's non-blank device identifiers as ``(uuid, name, value)``."""
+    from audience_engine.operators.identity import store_record_ids
+
+    return store_record_ids(load_store(spark, tables))
+
+
 def records_with_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Store records with at least one id column present."""
     return ods_ops.records_with_ids(load_store(spark, tables)).select("uuid", "run_date")

@@ -1,0 +1,277 @@
+"""DuckDB SQL that states what the main jobs return, for checking them.
+
+Each statement runs over the input tables registered as views under their
+own names (``ad_log``, ``ip_regions``, …). The store rows are spelled out
+once as common table expressions and reused. The geohash is written as a
+sum of interleaved bits, generated from the bit layout below.
+"""
+
+from __future__ import annotations
+
+_OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_IPV4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
+
+
+def _ip_number(col: str) -> str:
+    parts = " + ".join(
+        f"CAST(split_part({col}, '.', {i + 1}) AS BIGINT) * {256 ** (3 - i)}" for i in range(4)
+    )
+    return f"CASE WHEN regexp_full_match({col}, '{_IPV4}') THEN {parts} END"
+
+
+def _axis(col: str, low: float, span: float, bits: int) -> str:
+    cells = 1 << bits
+    return f"least(greatest(CAST(floor(({col} - ({low})) / {span} * {cells}) AS BIGINT), 0), {cells - 1})"
+
+
+def _geohash(lat: str, lon: str) -> str:
+    x = _axis(lon, -180.0, 360.0, 20)
+    y = _axis(lat, -90.0, 180.0, 20)
+    terms = []
+    for i in range(20):
+        terms.append(f"((({x} >> {i}) & 1) << {2 * i + 1})")
+        terms.append(f"((({y} >> {i}) & 1) << {2 * i})")
+    code = "(" + " | ".join(terms) + ")"
+    alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
+    chars = " || ".join(
+        f"substr('{alphabet}', CAST(((({code}) >> {35 - 5 * k}) & 31) + 1 AS INTEGER), 1)" for k in range(8)
+    )
+    return f"CASE WHEN {lat} IS NOT NULL AND {lon} IS NOT NULL THEN {chars} END"
+
+
+STORE_CTES = f"""
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY recv_ts DESC) AS _rn FROM ad_log
+),
+dedup AS (
+  SELECT * EXCLUDE (_rn), {_ip_number('ip')} AS _ip_num FROM ranked WHERE _rn = 1
+),
+located AS (
+  SELECT d.*,
+         string_split(r.region, '|')[3] AS province,
+         string_split(r.region, '|')[4] AS city,
+         CAST(l.latitude AS DOUBLE) AS latitude,
+         CAST(l.longitude AS DOUBLE) AS longitude
+  FROM dedup d
+  LEFT JOIN ip_regions r ON d._ip_num BETWEEN r.start_ip AND r.end_ip
+  LEFT JOIN ip_locations l ON d._ip_num BETWEEN l.start_ip AND l.end_ip
+),
+store AS (
+  SELECT * EXCLUDE (provincename, cityname, lang, lat, _ip_num),
+         {_geohash('latitude', 'longitude')} AS geoHash
+  FROM located
+)"""
+
+
+def with_store(body: str) -> str:
+    return f"WITH {STORE_CTES}\n{body}"
+
+
+_PAID = "adplatformproviderid >= 100000 AND iseffective = 1 AND isbilling = 1"
+_MONEY = f"{_PAID} AND iswin = 1 AND adorderid > 200000 AND adcreativeid > 200000"
+COUNTERS = f"""
+  CAST(count(*) FILTER (WHERE requestmode = 1 AND processnode >= 1) AS BIGINT) AS orginal_req_cnt,
+  CAST(count(*) FILTER (WHERE requestmode = 1 AND processnode >= 2) AS BIGINT) AS valid_req_cnt,
+  CAST(count(*) FILTER (WHERE requestmode = 1 AND processnode = 3) AS BIGINT) AS ad_req_cnt,
+  CAST(count(*) FILTER (WHERE {_PAID} AND isbid = 1 AND adorderid != 0) AS BIGINT) AS join_rtx_cnt,
+  CAST(count(*) FILTER (WHERE {_PAID} AND iswin = 1) AS BIGINT) AS success_rtx_cnt,
+  CAST(count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1) AS BIGINT) AS ad_show_cnt,
+  CAST(count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS BIGINT) AS ad_click_cnt,
+  CAST(count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1 AND isbilling = 1) AS BIGINT) AS media_show_cnt,
+  CAST(count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1 AND isbilling = 1) AS BIGINT) AS media_click_cnt,
+  CAST(coalesce(sum(floor(winprice / 1000)) FILTER (WHERE {_MONEY}), 0) AS BIGINT) AS dsp_pay_money,
+  CAST(coalesce(sum(floor(adpayment / 1000)) FILTER (WHERE {_MONEY}), 0) AS BIGINT) AS dsp_cost_money"""
+
+
+def _rate(a: str, b: str) -> str:
+    return f"CAST((200 * {a} + {b}) // (2 * {b}) AS DOUBLE) / 100"
+
+
+def kpi_report_sql(dims: list[str]) -> str:
+    """The funnel report by ``dims`` (after the group filter, with rates)."""
+    d = ", ".join(dims)
+    return with_store(
+        f"""
+, counted AS (
+  SELECT run_date AS report_date, {d}, {COUNTERS}
+  FROM store GROUP BY run_date, {d}
+)
+SELECT *, {_rate('success_rtx_cnt', 'join_rtx_cnt')} AS success_rtx_rate,
+          {_rate('ad_click_cnt', 'ad_show_cnt')} AS ad_click_rate,
+          {_rate('media_click_cnt', 'media_show_cnt')} AS media_click_rate
+FROM counted
+WHERE join_rtx_cnt != 0 AND success_rtx_cnt != 0 AND ad_show_cnt != 0
+  AND ad_click_cnt != 0 AND media_show_cnt != 0 AND media_click_cnt != 0
+"""
+    )
+
+
+KPI_COUNTERS_SQL = with_store(
+    f"SELECT run_date AS report_date, province, city, {COUNTERS} FROM store GROUP BY run_date, province, city"
+)
+REGION_COUNTS_SQL = with_store(
+    "SELECT run_date AS report_date, province, city, count(*) AS count FROM store GROUP BY ALL"
+)
+KPI_BY_REGION_SQL = kpi_report_sql(["province", "city"])
+KPI_BY_APP_SQL = kpi_report_sql(["appid", "appname"])
+KPI_BY_DEVICE_SQL = kpi_report_sql(["client", "device"])
+KPI_BY_NETWORK_SQL = kpi_report_sql(["networkmannerid", "networkmannername"])
+KPI_BY_ISP_SQL = kpi_report_sql(["ispid", "ispname"])
+KPI_BY_CHANNEL_SQL = kpi_report_sql(["channelid"])
+KPI_BY_APP_CHANNEL_SQL = kpi_report_sql(["appid", "channelid"])
+
+TOP_APPS_BY_SPEND_SQL = with_store(
+    f"""
+, spend AS (
+  SELECT appid, CAST(coalesce(sum(floor(winprice / 1000)) FILTER (WHERE {_MONEY}), 0) AS BIGINT) AS spend
+  FROM store GROUP BY appid
+)
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, appid ASC NULLS LAST) AS INTEGER) AS rank, appid, spend
+FROM spend ORDER BY spend DESC, appid ASC NULLS LAST LIMIT 10
+"""
+)
+
+IP_REGION_JOIN_SQL = f"""
+WITH ips AS (SELECT DISTINCT ip, {_ip_number('ip')} AS ip_num FROM ad_log WHERE ip IS NOT NULL)
+SELECT ips.ip, ips.ip_num,
+       string_split(r.region, '|')[3] AS province,
+       string_split(r.region, '|')[4] AS city,
+       string_split(r.region, '|')[5] AS carrier
+FROM ips LEFT JOIN ip_regions r ON ips.ip_num BETWEEN r.start_ip AND r.end_ip
+"""
+
+IP_LOCATION_JOIN_SQL = f"""
+WITH ips AS (SELECT DISTINCT ip, {_ip_number('ip')} AS ip_num FROM ad_log WHERE ip IS NOT NULL)
+SELECT ips.ip, CAST(l.latitude AS DOUBLE) AS latitude, CAST(l.longitude AS DOUBLE) AS longitude
+FROM ips LEFT JOIN ip_locations l ON ips.ip_num BETWEEN l.start_ip AND l.end_ip
+"""
+
+GEOHASH_CELLS_SQL = with_store("SELECT uuid, latitude, longitude, geoHash AS geo_hash FROM store")
+
+ODS_DEDUP_SQL = with_store("SELECT uuid, run_date, recv_ts, iswin, winprice FROM store")
+
+_ID_COLUMNS = [
+    b + s for s in ("", "md5", "sha1") for b in ("imei", "mac", "idfa", "openudid", "androidid")
+]
+RECORDS_WITH_IDS_SQL = with_store(
+    f"SELECT uuid, run_date FROM store WHERE coalesce({', '.join(_ID_COLUMNS)}) IS NOT NULL"
+)
+RECORD_IDS_SQL = with_store(
+    " UNION ALL ".join(
+        f"SELECT uuid, '{c}' AS name, {c} AS value FROM store "
+        f"WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*')"
+        for c in _ID_COLUMNS
+    )
+)
+
+SCAN_DICTIONARY_SQL = """
+WITH parts AS (
+  SELECT source, line_no, string_split(line, '##') AS p FROM dictionary_lines
+), used AS (
+  SELECT source, line_no, p[1] AS key, p[2] AS value FROM parts
+  WHERE len(p) = 2 AND length(p[1]) > 0 AND length(p[2]) > 0
+)
+SELECT source, key, arg_max(value, line_no) AS value FROM used GROUP BY source, key
+"""
+
+APP_NAMES_SQL = f"""
+WITH dict AS ({SCAN_DICTIONARY_SQL}),
+apps AS (
+  SELECT DISTINCT appid FROM ad_log WHERE appid IS NOT NULL AND NOT regexp_full_match(appid, '\\s*')
+)
+SELECT a.appid, coalesce(d.value, a.appid) AS app_name, d.value IS NOT NULL AS from_dictionary
+FROM apps a LEFT JOIN (SELECT key, value FROM dict WHERE source = 'app') d ON a.appid = d.key
+"""
+
+
+def _blank(col: str) -> str:
+    return f"({col} IS NULL OR regexp_full_match({col}, '\\s*'))"
+
+
+TAG_AD_TYPE_SQL = with_store(
+    """
+SELECT uuid, CASE adspacetype WHEN 1 THEN 'AD@banner' WHEN 2 THEN 'AD@插屏' WHEN 3 THEN 'AD@全屏' END AS tag
+FROM store WHERE adspacetype IN (1, 2, 3)
+"""
+)
+TAG_CHANNEL_SQL = with_store(f"SELECT uuid, 'CH@' || channelid AS tag FROM store WHERE NOT {_blank('channelid')}")
+TAG_AGE_SQL = with_store(f"SELECT uuid, 'AGE@' || age AS tag FROM store WHERE NOT {_blank('age')}")
+TAG_GENDER_SQL = with_store(
+    "SELECT uuid, CASE sex WHEN '1' THEN 'GD@男' ELSE 'GD@女' END AS tag FROM store WHERE sex IN ('1', '0')"
+)
+TAG_REGION_SQL = with_store(
+    f"""
+SELECT uuid, 'PN@' || province AS tag FROM store WHERE NOT {_blank('province')}
+UNION ALL
+SELECT uuid, 'CT@' || city AS tag FROM store WHERE NOT {_blank('city')}
+"""
+)
+TAG_KEYWORDS_SQL = with_store(
+    f"""
+SELECT DISTINCT uuid, 'KW@' || item AS tag
+FROM (SELECT uuid, unnest(string_split(keywords, ',')) AS item FROM store WHERE keywords IS NOT NULL)
+WHERE NOT {_blank('item')}
+"""
+)
+
+_PROFILE_ITEMS = """
+  SELECT main_id, generate_subscripts(items, 1) AS pos, unnest(items) AS item
+  FROM (
+    SELECT main_id,
+           CASE WHEN {col} = '' THEN []
+                ELSE string_split(regexp_replace(regexp_replace({col}, '^\\(', ''), '\\)$', ''), '),(')
+           END AS items
+    FROM profile_history
+  )
+"""
+
+PROFILE_IMPORT_IDS_SQL = f"""
+WITH items AS ({_PROFILE_ITEMS.format(col='ids')}),
+split AS (
+  SELECT main_id, item[1:strpos(item, '->') - 1] AS name, item[strpos(item, '->') + 2:] AS value
+  FROM items WHERE strpos(item, '->') > 0
+)
+SELECT DISTINCT main_id, name, value FROM split WHERE length(name) > 0 AND length(value) > 0
+"""
+
+PROFILE_IMPORT_TAGS_SQL = f"""
+WITH items AS ({_PROFILE_ITEMS.format(col='tags')}),
+split AS (
+  SELECT main_id, pos,
+         regexp_extract(item, '^(.*)->(.*)$', 1) AS tag,
+         regexp_extract(item, '^(.*)->(.*)$', 2) AS w
+  FROM items WHERE strpos(item, '->') > 0
+)
+SELECT main_id, tag, arg_max(CAST(w AS DOUBLE), pos) AS weight
+FROM split
+WHERE length(tag) > 0 AND regexp_full_match(w, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+GROUP BY main_id, tag
+"""
+
+DECAY_TAGS_SQL = f"""
+SELECT main_id, tag, weight * 0.92 AS weight FROM ({PROFILE_IMPORT_TAGS_SQL})
+"""
+
+CELL_CENTROIDS_SQL = with_store(
+    """
+SELECT geoHash AS geo_hash, round(avg(longitude), 6) AS avg_longitude, round(avg(latitude), 6) AS avg_latitude,
+       count(*) AS records
+FROM store
+WHERE longitude BETWEEN 73.67 AND 135.06 AND latitude BETWEEN 3.87 AND 53.56
+GROUP BY geoHash
+"""
+)
+
+AREA_ATTACH_SQL = with_store(
+    """
+SELECT s.uuid, s.geoHash, b.area FROM store s LEFT JOIN business_areas b ON s.geoHash = b.geo_hash
+"""
+)
+
+IDENTITY_EDGES_SQL = f"""
+WITH {STORE_CTES},
+rec_ids AS ({RECORD_IDS_SQL.split(STORE_CTES, 1)[1]})
+SELECT DISTINCT uuid AS record, name, value FROM rec_ids
+UNION
+SELECT main_id AS record, name, value FROM ({PROFILE_IMPORT_IDS_SQL})
+"""
