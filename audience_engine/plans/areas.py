@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_engine.operators import areas as area_ops
 from audience_engine.plans.ingest import load_store
 from audience_engine.sources.tables import BUSINESS_AREAS, GEO_RESPONSES, read_table
+from audience_engine.plans.store_sql import with_store
 
 
 def _areas(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,3 +51,23 @@ def area_attach(spark: SparkSession, tables: str) -> DataFrame:
     return area_ops.attach_areas(load_store(spark, tables), _areas(spark, tables)).select(
         "uuid", "geoHash", "area"
     )
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their own names; the tests compare each job with its statement.
+
+CELL_CENTROIDS_SQL = with_store(
+    """
+SELECT geoHash AS geo_hash, round(avg(longitude), 6) AS avg_longitude, round(avg(latitude), 6) AS avg_latitude,
+       count(*) AS records
+FROM store
+WHERE longitude BETWEEN 73.67 AND 135.06 AND latitude BETWEEN 3.87 AND 53.56
+GROUP BY geoHash
+"""
+)
+
+AREA_ATTACH_SQL = with_store(
+    """
+SELECT s.uuid, s.geoHash, b.area FROM store s LEFT JOIN business_areas b ON s.geoHash = b.geo_hash
+"""
+)

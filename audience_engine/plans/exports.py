@@ -6,16 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.functions.text import not_blank
-from audience_engine.operators import profile_text as ptext
 from audience_engine.operators import profiles as prof
 from audience_engine.operators import tags as tag_ops
 from audience_engine.operators.ods import dedup_latest, records_with_ids
 from audience_engine.plans.profiles import all_profiles
 from audience_engine.plans.tags import load_dictionary
 from audience_engine.session import work_folder
-from audience_engine.sources import cells as cell_store
 from audience_engine.sources.documents import read_documents, write_documents
-from audience_engine.sources.tables import AD_LOG, GEO_RESPONSES, PROFILE_HISTORY, read_table
+from audience_engine.sources.tables import AD_LOG, GEO_RESPONSES, read_table
 
 # SQL functions: the age recode and the district names of a geocoder answer.
 AGE_ADD_SQL = (
@@ -94,32 +92,3 @@ def document_scan(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{work_folder(spark, 'documents')}/documents"
     write_documents(prof.documents_json(prof.profile_documents(all_profiles(spark, tables))), path)
     return read_documents(spark, path)
-
-
-def cell_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """Write two versions of the stored profiles as cells; the newest of each cell.
-
-    Version one is the profile as stored (at its snapshot date); version two
-    holds the decayed tag weights a day later.
-    """
-    history = read_table(spark, tables, PROFILE_HISTORY)
-    version = F.col("snapshot_date").cast("timestamp_ntz")
-    ids = ptext.import_ids(history).groupBy("main_id", "name").agg(F.min("value").alias("value"))
-    ids = ids.join(history.select("main_id", "snapshot_date"), "main_id").select(
-        F.col("main_id").alias("row_key"), F.lit("ids").alias("family"), F.col("name").alias("qualifier"),
-        "value", version.alias("version"),
-    )
-    tags = ptext.import_tags(history).join(history.select("main_id", "snapshot_date"), "main_id")
-    stored = tags.select(
-        F.col("main_id").alias("row_key"), F.lit("tags").alias("family"), F.col("tag").alias("qualifier"),
-        ptext.weight_text(F.col("weight")).alias("value"), version.alias("version"),
-    )
-    decayed = ptext.decay(tags, 0.92).select(
-        F.col("main_id").alias("row_key"), F.lit("tags").alias("family"), F.col("tag").alias("qualifier"),
-        ptext.weight_text(F.col("weight")).alias("value"),
-        (version + F.expr("INTERVAL 1 DAY")).alias("version"),
-    )
-    path = f"{work_folder(spark, 'cells')}/cells"
-    cell_store.write_cells(ids.unionByName(stored), path)
-    cell_store.write_cells(decayed, path)
-    return cell_store.latest_cells(spark, path)

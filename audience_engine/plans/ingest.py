@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from audience_engine.operators import ods as ods_ops
 from audience_engine.operators.ip_lookup import distinct_ip_locations, distinct_ip_regions
 from audience_engine.sources.tables import AD_LOG, IP_LOCATIONS, IP_REGIONS, read_table
+from audience_engine.plans.store_sql import ID_COLUMN_NAMES, ip_number_sql, with_store
 
 
 def load_store(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,3 +61,37 @@ def record_ids(spark: SparkSession, tables: str) -> DataFrame:
 def records_with_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Store records with at least one id column present."""
     return ods_ops.records_with_ids(load_store(spark, tables)).select("uuid", "run_date")
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their own names; the tests compare each job with its statement.
+
+IP_REGION_JOIN_SQL = f"""
+WITH ips AS (SELECT DISTINCT ip, {ip_number_sql('ip')} AS ip_num FROM ad_log WHERE ip IS NOT NULL)
+SELECT ips.ip, ips.ip_num,
+       string_split(r.region, '|')[3] AS province,
+       string_split(r.region, '|')[4] AS city,
+       string_split(r.region, '|')[5] AS carrier
+FROM ips LEFT JOIN ip_regions r ON ips.ip_num BETWEEN r.start_ip AND r.end_ip
+"""
+
+IP_LOCATION_JOIN_SQL = f"""
+WITH ips AS (SELECT DISTINCT ip, {ip_number_sql('ip')} AS ip_num FROM ad_log WHERE ip IS NOT NULL)
+SELECT ips.ip, CAST(l.latitude AS DOUBLE) AS latitude, CAST(l.longitude AS DOUBLE) AS longitude
+FROM ips LEFT JOIN ip_locations l ON ips.ip_num BETWEEN l.start_ip AND l.end_ip
+"""
+
+GEOHASH_CELLS_SQL = with_store("SELECT uuid, latitude, longitude, geoHash AS geo_hash FROM store")
+
+ODS_DEDUP_SQL = with_store("SELECT uuid, run_date, recv_ts, iswin, winprice FROM store")
+
+RECORDS_WITH_IDS_SQL = with_store(
+    f"SELECT uuid, run_date FROM store WHERE coalesce({', '.join(ID_COLUMN_NAMES)}) IS NOT NULL"
+)
+
+RECORD_IDS_SELECT = " UNION ALL ".join(
+    f"SELECT uuid, '{c}' AS name, {c} AS value FROM store "
+    f"WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '\\s*')"
+    for c in ID_COLUMN_NAMES
+)
+RECORD_IDS_SQL = with_store(RECORD_IDS_SELECT)

@@ -11,9 +11,10 @@ from audience_engine.operators import identity as idg
 from audience_engine.operators import profile_text as ptext
 from audience_engine.operators import profiles as prof
 from audience_engine.operators import tags as tag_ops
-from audience_engine.plans.ingest import load_store
+from audience_engine.plans.ingest import RECORD_IDS_SELECT, load_store
 from audience_engine.plans.tags import load_dictionary
 from audience_engine.sources.tables import BUSINESS_AREAS, PROFILE_HISTORY, read_table
+from audience_engine.plans.store_sql import PROFILE_ITEMS_SQL, STORE_CTES
 
 DECAY = 0.92
 
@@ -233,3 +234,42 @@ def profile_documents_json(spark: SparkSession, tables: str) -> DataFrame:
 
 def profile_cells(spark: SparkSession, tables: str) -> DataFrame:
     return prof.profile_cells(all_profiles(spark, tables))
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their own names; the tests compare each job with its statement.
+
+PROFILE_IMPORT_IDS_SQL = f"""
+WITH items AS ({PROFILE_ITEMS_SQL.format(col='ids')}),
+split AS (
+  SELECT main_id, item[1:strpos(item, '->') - 1] AS name, item[strpos(item, '->') + 2:] AS value
+  FROM items WHERE strpos(item, '->') > 0
+)
+SELECT DISTINCT main_id, name, value FROM split WHERE length(name) > 0 AND length(value) > 0
+"""
+
+PROFILE_IMPORT_TAGS_SQL = f"""
+WITH items AS ({PROFILE_ITEMS_SQL.format(col='tags')}),
+split AS (
+  SELECT main_id, pos,
+         regexp_extract(item, '^(.*)->(.*)$', 1) AS tag,
+         regexp_extract(item, '^(.*)->(.*)$', 2) AS w
+  FROM items WHERE strpos(item, '->') > 0
+)
+SELECT main_id, tag, arg_max(CAST(w AS DOUBLE), pos) AS weight
+FROM split
+WHERE length(tag) > 0 AND regexp_full_match(w, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+GROUP BY main_id, tag
+"""
+
+DECAY_TAGS_SQL = f"""
+SELECT main_id, tag, weight * 0.92 AS weight FROM ({PROFILE_IMPORT_TAGS_SQL})
+"""
+
+IDENTITY_EDGES_SQL = f"""
+WITH {STORE_CTES},
+rec_ids AS ({RECORD_IDS_SELECT})
+SELECT DISTINCT uuid AS record, name, value FROM rec_ids
+UNION
+SELECT main_id AS record, name, value FROM ({PROFILE_IMPORT_IDS_SQL})
+"""

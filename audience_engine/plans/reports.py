@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from audience_engine.operators import kpi
 from audience_engine.plans.ingest import load_store
+from audience_engine.plans.store_sql import COUNTERS, MONEY_ROWS_SQL, kpi_report_sql, with_store
 
 
 def region_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,3 +73,40 @@ def approx_reach_by_app(spark: SparkSession, tables: str, relative_sd: float = 0
     return store.groupBy("appid").agg(
         F.approx_count_distinct(imei, relative_sd).cast("double").alias("reach")
     )
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their own names; the tests compare each job with its statement.
+
+KPI_COUNTERS_SQL = with_store(
+    f"SELECT run_date AS report_date, province, city, {COUNTERS} FROM store GROUP BY run_date, province, city"
+)
+
+REGION_COUNTS_SQL = with_store(
+    "SELECT run_date AS report_date, province, city, count(*) AS count FROM store GROUP BY ALL"
+)
+
+KPI_BY_REGION_SQL = kpi_report_sql(["province", "city"])
+
+KPI_BY_APP_SQL = kpi_report_sql(["appid", "appname"])
+
+KPI_BY_DEVICE_SQL = kpi_report_sql(["client", "device"])
+
+KPI_BY_NETWORK_SQL = kpi_report_sql(["networkmannerid", "networkmannername"])
+
+KPI_BY_ISP_SQL = kpi_report_sql(["ispid", "ispname"])
+
+KPI_BY_CHANNEL_SQL = kpi_report_sql(["channelid"])
+
+KPI_BY_APP_CHANNEL_SQL = kpi_report_sql(["appid", "channelid"])
+
+TOP_APPS_BY_SPEND_SQL = with_store(
+    f"""
+, spend AS (
+  SELECT appid, CAST(coalesce(sum(floor(winprice / 1000)) FILTER (WHERE {MONEY_ROWS_SQL}), 0) AS BIGINT) AS spend
+  FROM store GROUP BY appid
+)
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, appid ASC NULLS LAST) AS INTEGER) AS rank, appid, spend
+FROM spend ORDER BY spend DESC, appid ASC NULLS LAST LIMIT 10
+"""
+)

@@ -10,6 +10,7 @@ from audience_engine.operators import tags as tag_ops
 from audience_engine.plans.ingest import load_store
 from audience_engine.sources.dictionary import parse_dictionary
 from audience_engine.sources.tables import AD_LOG, BUSINESS_AREAS, DICTIONARY_LINES, read_table
+from audience_engine.plans.store_sql import blank_sql, with_store
 
 
 def load_dictionary(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,3 +57,57 @@ tag_device = _family("tag_device")
 
 def record_tags(spark: SparkSession, tables: str) -> DataFrame:
     return tag_ops.record_tags(prepared_store(spark, tables))
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views under their own names; the tests compare each job with its statement.
+
+SCAN_DICTIONARY_SQL = """
+WITH parts AS (
+  SELECT source, line_no, string_split(line, '##') AS p FROM dictionary_lines
+), used AS (
+  SELECT source, line_no, p[1] AS key, p[2] AS value FROM parts
+  WHERE len(p) = 2 AND length(p[1]) > 0 AND length(p[2]) > 0
+)
+SELECT source, key, arg_max(value, line_no) AS value FROM used GROUP BY source, key
+"""
+
+APP_NAMES_SQL = f"""
+WITH dict AS ({SCAN_DICTIONARY_SQL}),
+apps AS (
+  SELECT DISTINCT appid FROM ad_log WHERE appid IS NOT NULL AND NOT regexp_full_match(appid, '\\s*')
+)
+SELECT a.appid, coalesce(d.value, a.appid) AS app_name, d.value IS NOT NULL AS from_dictionary
+FROM apps a LEFT JOIN (SELECT key, value FROM dict WHERE source = 'app') d ON a.appid = d.key
+"""
+
+TAG_AD_TYPE_SQL = with_store(
+    """
+SELECT uuid, CASE adspacetype WHEN 1 THEN 'AD@banner' WHEN 2 THEN 'AD@插屏' WHEN 3 THEN 'AD@全屏' END AS tag
+FROM store WHERE adspacetype IN (1, 2, 3)
+"""
+)
+
+TAG_CHANNEL_SQL = with_store(f"SELECT uuid, 'CH@' || channelid AS tag FROM store WHERE NOT {blank_sql('channelid')}")
+
+TAG_AGE_SQL = with_store(f"SELECT uuid, 'AGE@' || age AS tag FROM store WHERE NOT {blank_sql('age')}")
+
+TAG_GENDER_SQL = with_store(
+    "SELECT uuid, CASE sex WHEN '1' THEN 'GD@男' ELSE 'GD@女' END AS tag FROM store WHERE sex IN ('1', '0')"
+)
+
+TAG_REGION_SQL = with_store(
+    f"""
+SELECT uuid, 'PN@' || province AS tag FROM store WHERE NOT {blank_sql('province')}
+UNION ALL
+SELECT uuid, 'CT@' || city AS tag FROM store WHERE NOT {blank_sql('city')}
+"""
+)
+
+TAG_KEYWORDS_SQL = with_store(
+    f"""
+SELECT DISTINCT uuid, 'KW@' || item AS tag
+FROM (SELECT uuid, unnest(string_split(keywords, ',')) AS item FROM store WHERE keywords IS NOT NULL)
+WHERE NOT {blank_sql('item')}
+"""
+)

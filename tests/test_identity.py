@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from audience_engine.operators import identity as idg
 
