@@ -9,8 +9,8 @@ node ids, each record links its identifiers to the smallest of them, and the
 identifier graph is solved with alternating large-star and small-star rounds
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
 each round a pair of aggregations and joins over edge DataFrames, checkpointed
-to cut lineage. The rounds stop when the edge set no longer changes, which
-happens once every component is a star around its smallest node; reaching
+to cut lineage. The rounds stop once every component is a star around its
+smallest node, checked in one job per round; reaching
 the round limit first is an error, never a partial answer. A component's
 label is the smallest record id in it.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.functions.text import not_blank
 from audience_engine.operators.ods import ID_COLUMNS
-from audience_engine.session import checkpoint_root
+from audience_engine.session import checkpointed as _checkpointed
 
 LOG_SOURCE = "log"
 HISTORY_SOURCE = "history"
@@ -72,11 +72,6 @@ def vertices(records: DataFrame, edges: DataFrame) -> DataFrame:
     return recs.unionByName(ids).distinct()
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
@@ -101,10 +96,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    if a.count() != b.count():
-        return False
-    return b.join(a, ["src", "dst"], "left_anti").isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node points at one centre at most and no centre points on.
+
+    Edges run from a larger node to a smaller one, so such a set is a forest
+    of stars, each centred on the smallest node of its component; the rounds
+    keep components intact, so the stars are exactly the components. One
+    aggregation per node decides it.
+    """
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return per_node.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0))).isEmpty()
 
 
 def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -119,10 +123,9 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         .distinct()
     )
     for _ in range(max_rounds):
-        nxt = _checkpointed(_small_star(_large_star(current)))
-        if _same_edges(current, nxt):
-            return nxt
-        current = nxt
+        if _is_star_forest(current):
+            return current
+        current = _checkpointed(_small_star(_large_star(current)))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -132,6 +135,7 @@ def components(records: DataFrame, edges: DataFrame, max_rounds: int = 64) -> tu
     Every record appears once; a record without identifiers is its own
     component. Both results are checkpointed.
     """
+    edges = _checkpointed(edges.select("record", "name", "value"))
     ids = _checkpointed(
         edges.select("name", "value").distinct().withColumn("node", F.monotonically_increasing_id())
     )

@@ -36,6 +36,20 @@ ACTIVE_COUNTERS = [
     "media_click_cnt",
 ]
 RATE_COLUMNS = ["success_rtx_rate", "ad_click_rate", "media_click_rate"]
+# Store columns the counters read.
+COUNTER_INPUTS = [
+    "adplatformproviderid",
+    "iseffective",
+    "isbilling",
+    "requestmode",
+    "processnode",
+    "isbid",
+    "iswin",
+    "adorderid",
+    "adcreativeid",
+    "winprice",
+    "adpayment",
+]
 
 # The dimension lists of the six standard reports.
 REPORT_DIMENSIONS = {
@@ -141,7 +155,7 @@ def all_reports(ods: DataFrame, materialize=None) -> dict[str, DataFrame]:
         for d in dims:
             if d not in all_dims:
                 all_dims.append(d)
-    src = ods.select(F.col("run_date").alias("report_date"), *all_dims, *_counter_inputs())
+    src = ods.select(F.col("run_date").alias("report_date"), *all_dims, *COUNTER_INPUTS)
     sets = [[F.col("report_date"), *[F.col(d) for d in dims]] for dims in dim_lists]
     grouped = src.groupingSets(sets, F.col("report_date"), *[F.col(d) for d in all_dims]).agg(
         F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_rows"), *counter_exprs()
@@ -160,20 +174,6 @@ def all_reports(ods: DataFrame, materialize=None) -> dict[str, DataFrame]:
     return reports
 
 
-def _counter_inputs() -> list[str]:
-    return [
-        "adplatformproviderid",
-        "iseffective",
-        "isbilling",
-        "requestmode",
-        "processnode",
-        "isbid",
-        "iswin",
-        "adorderid",
-        "adcreativeid",
-        "winprice",
-        "adpayment",
-    ]
 
 
 def _grouping_id(all_grouping_cols: list[str], kept: list[str]) -> int:

@@ -27,6 +27,22 @@ DEFAULT_CLIENT_KEY = "4"
 DEFAULT_NETWORK_KEY = "NETWORKOTHER"
 DEFAULT_CARRIER_KEY = "OPERATOROTHER"
 
+# Store columns the standard generators read.
+TAG_INPUT_COLUMNS = [
+    "adspacetype",
+    "channelid",
+    "keywords",
+    "province",
+    "city",
+    "sex",
+    "age",
+    "geoHash",
+    "appid",
+    "client",
+    "networkmannername",
+    "ispname",
+]
+
 # Tag families, each a prefix before '@'.
 FAMILIES = ["AD", "CH", "KW", "PN", "CT", "GD", "AGE", "BA", "APP", "DC", "DN", "DI"]
 

@@ -10,6 +10,11 @@ from audience_engine.sources.tables import BUSINESS_AREAS, GEO_RESPONSES, read_t
 from audience_engine.plans.store_sql import with_store
 
 
+def _located_store(spark: SparkSession, tables: str) -> DataFrame:
+    """Store rows with only their looked-up coordinates and cell."""
+    return load_store(spark, tables, ["latitude", "longitude", "geoHash"])
+
+
 def _areas(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, BUSINESS_AREAS)
 
@@ -19,7 +24,7 @@ def _districts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cell_centroids(spark: SparkSession, tables: str) -> DataFrame:
-    return area_ops.cell_centroids(load_store(spark, tables))
+    return area_ops.cell_centroids(_located_store(spark, tables))
 
 
 def area_json_extract(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,28 +32,28 @@ def area_json_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def area_new_cells(spark: SparkSession, tables: str) -> DataFrame:
-    cells = area_ops.new_cells(area_ops.cell_centroids(load_store(spark, tables)), _areas(spark, tables))
+    cells = area_ops.new_cells(area_ops.cell_centroids(_located_store(spark, tables)), _areas(spark, tables))
     return cells.select("geo_hash", "avg_longitude", "avg_latitude")
 
 
 def area_known_cells(spark: SparkSession, tables: str) -> DataFrame:
-    cells = area_ops.known_cells(area_ops.cell_centroids(load_store(spark, tables)), _areas(spark, tables))
+    cells = area_ops.known_cells(area_ops.cell_centroids(_located_store(spark, tables)), _areas(spark, tables))
     return cells.select("geo_hash", "avg_longitude", "avg_latitude", "area")
 
 
 def area_resolve(spark: SparkSession, tables: str) -> DataFrame:
-    cells = area_ops.new_cells(area_ops.cell_centroids(load_store(spark, tables)), _areas(spark, tables))
+    cells = area_ops.new_cells(area_ops.cell_centroids(_located_store(spark, tables)), _areas(spark, tables))
     return area_ops.resolve_cells(cells, _districts(spark, tables))
 
 
 def area_full_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    cells = area_ops.cell_centroids(load_store(spark, tables))
+    cells = area_ops.cell_centroids(_located_store(spark, tables))
     resolved = area_ops.resolve_cells(cells, _districts(spark, tables))
     return cells.select("geo_hash", "avg_longitude", "avg_latitude").join(resolved, "geo_hash")
 
 
 def area_attach(spark: SparkSession, tables: str) -> DataFrame:
-    return area_ops.attach_areas(load_store(spark, tables), _areas(spark, tables)).select(
+    return area_ops.attach_areas(_located_store(spark, tables), _areas(spark, tables)).select(
         "uuid", "geoHash", "area"
     )
 

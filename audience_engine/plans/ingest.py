@@ -11,13 +11,56 @@ from audience_engine.sources.tables import AD_LOG, IP_LOCATIONS, IP_REGIONS, rea
 from audience_engine.plans.store_sql import ID_COLUMN_NAMES, ip_number_sql, with_store
 
 
-def load_store(spark: SparkSession, tables: str) -> DataFrame:
-    """The store rows (one per ``uuid``, enriched) built from ``tables``."""
-    return ods_ops.ingest_ods(
-        read_table(spark, tables, AD_LOG),
-        read_table(spark, tables, IP_REGIONS),
-        read_table(spark, tables, IP_LOCATIONS),
+def load_store(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
+    """The store rows (one per ``uuid``, enriched) built from ``tables``.
+
+    ``columns`` names the store columns a job needs. Only those, with the
+    key and version columns, are read from the log, and the IP lookups run
+    only when a location column is among them, so a two-column report never
+    scans the whole row. The latest-version tie-break hashes the columns
+    read, so every use of one column list picks the same rows.
+    """
+    log = read_table(spark, tables, AD_LOG)
+    regions = read_table(spark, tables, IP_REGIONS)
+    locations = read_table(spark, tables, IP_LOCATIONS)
+    if columns is None:
+        return ods_ops.ingest_ods(log, regions, locations)
+    located = any(c in ods_ops.LOCATION_COLUMNS for c in columns)
+    raw = [c for c in columns if c in log.columns and c not in ods_ops.RAW_LOCATION_COLUMNS]
+    keep = list(dict.fromkeys(["uuid", "run_date", "recv_ts", *(["ip"] if located else []), *raw]))
+    rows = ods_ops.dedup_latest(log.select(*keep))
+    return ods_ops.enrich_location(rows, regions, locations) if located else rows
+
+
+def load_day_store(
+    spark: SparkSession, tables: str, day, columns: list[str] | None = None
+) -> DataFrame:
+    """The store rows whose kept version arrived on ``day``.
+
+    Only that day's log rows are read in full; a record also seen on other
+    days is dropped when one of those rows is newer, which needs just the
+    ``uuid`` and ``recv_ts`` of the rest of the log. The result equals the
+    whole store filtered to ``run_date = day`` without deduplicating every
+    day (a version tied in time with another day's is kept here).
+    """
+    log = read_table(spark, tables, AD_LOG)
+    regions = read_table(spark, tables, IP_REGIONS)
+    locations = read_table(spark, tables, IP_LOCATIONS)
+    day_rows = log.where(F.col("run_date") == F.lit(day))
+    if columns is None:
+        located, rows = True, day_rows
+    else:
+        located = any(c in ods_ops.LOCATION_COLUMNS for c in columns)
+        raw = [c for c in columns if c in log.columns and c not in ods_ops.RAW_LOCATION_COLUMNS]
+        keep = ["uuid", "run_date", "recv_ts", *(["ip"] if located else []), *raw]
+        rows = day_rows.select(*dict.fromkeys(keep))
+    latest = ods_ops.dedup_latest(rows)
+    others = log.where(F.col("run_date") != F.lit(day)).select(
+        F.col("uuid").alias("_other_uuid"), F.col("recv_ts").alias("_other_ts")
     )
+    newer = (latest["uuid"] == others["_other_uuid"]) & (others["_other_ts"] > latest["recv_ts"])
+    kept = latest.join(others, newer, "left_anti")
+    return ods_ops.enrich_location(kept, regions, locations) if located else kept
 
 
 def ingest_ods(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,7 +82,7 @@ def ip_location_join(spark: SparkSession, tables: str) -> DataFrame:
 
 def geohash_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Each store record's 8-character geohash cell."""
-    return load_store(spark, tables).select(
+    return load_store(spark, tables, ["latitude", "longitude", "geoHash"]).select(
         "uuid", "latitude", "longitude", F.col("geoHash").alias("geo_hash")
     )
 
@@ -55,12 +98,12 @@ def record_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Each store record's non-blank device identifiers as ``(uuid, name, value)``."""
     from audience_engine.operators.identity import store_record_ids
 
-    return store_record_ids(load_store(spark, tables))
+    return store_record_ids(load_store(spark, tables, ods_ops.ID_COLUMNS))
 
 
 def records_with_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Store records with at least one id column present."""
-    return ods_ops.records_with_ids(load_store(spark, tables)).select("uuid", "run_date")
+    return ods_ops.records_with_ids(load_store(spark, tables, ods_ops.ID_COLUMNS)).select("uuid", "run_date")
 
 
 # DuckDB statements of what the jobs above return, over the input tables

@@ -13,6 +13,8 @@ from audience_engine.operators import profiles as prof
 from audience_engine.operators import tags as tag_ops
 from audience_engine.plans.ingest import RECORD_IDS_SELECT, load_store
 from audience_engine.plans.tags import load_dictionary
+from audience_engine.operators.ods import ID_COLUMNS
+from audience_engine.session import checkpointed
 from audience_engine.sources.tables import BUSINESS_AREAS, PROFILE_HISTORY, read_table
 from audience_engine.plans.store_sql import PROFILE_ITEMS_SQL, STORE_CTES
 
@@ -100,17 +102,29 @@ def build_profiles(
     return prof.build_profiles(graph.record_labels, graph.id_labels, merged)
 
 
-def _inputs(spark: SparkSession, tables: str):
-    return load_store(spark, tables), History.from_text(read_table(spark, tables, PROFILE_HISTORY))
+# Store columns of the profile jobs: the identifiers and the tag inputs.
+PROFILE_STORE_COLUMNS = [*ID_COLUMNS, *tag_ops.TAG_INPUT_COLUMNS]
+
+
+def _inputs(spark: SparkSession, tables: str, columns: list[str] = ID_COLUMNS, reused: bool = False):
+    """The store rows with ``columns`` and the stored history.
+
+    ``reused`` checkpoints the store, for jobs that read it in several
+    actions (the component rounds, then the tags).
+    """
+    store = load_store(spark, tables, columns)
+    if reused:
+        store = checkpointed(store)
+    return store, History.from_text(read_table(spark, tables, PROFILE_HISTORY))
 
 
 def _graph(spark: SparkSession, tables: str) -> IdentityGraph:
-    store, history = _inputs(spark, tables)
+    store, history = _inputs(spark, tables, reused=True)
     return build_graph(store, history)
 
 
 def all_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables)
+    store, history = _inputs(spark, tables, PROFILE_STORE_COLUMNS, reused=True)
     return build_profiles(
         store, history, load_dictionary(spark, tables), read_table(spark, tables, BUSINESS_AREAS)
     )
@@ -188,7 +202,7 @@ def merge_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_tags(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables)
+    store, history = _inputs(spark, tables, PROFILE_STORE_COLUMNS, reused=True)
     g = build_graph(store, history)
     tags = weighted_record_tags(
         store, history, load_dictionary(spark, tables), read_table(spark, tables, BUSINESS_AREAS)

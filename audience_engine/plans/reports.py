@@ -11,47 +11,56 @@ from audience_engine.plans.ingest import load_store
 from audience_engine.plans.store_sql import COUNTERS, MONEY_ROWS_SQL, kpi_report_sql, with_store
 
 
+def _store(spark: SparkSession, tables: str, dims: list[str]) -> DataFrame:
+    """Store rows holding only ``dims`` and the inputs of the funnel counters."""
+    return load_store(spark, tables, [*dims, *kpi.COUNTER_INPUTS])
+
+
+def _report(spark: SparkSession, tables: str, dims: list[str]) -> DataFrame:
+    return kpi.kpi_report(_store(spark, tables, dims), dims)
+
+
 def region_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.region_counts(load_store(spark, tables))
+    return kpi.region_counts(load_store(spark, tables, ["province", "city"]))
 
 
 def kpi_counters(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_counters(load_store(spark, tables), ["province", "city"])
+    return kpi.kpi_counters(_store(spark, tables, ["province", "city"]), ["province", "city"])
 
 
 def kpi_by_region(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_report(load_store(spark, tables), kpi.REPORT_DIMENSIONS["kpi_by_region"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_region"])
 
 
 def kpi_by_app(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_report(load_store(spark, tables), kpi.REPORT_DIMENSIONS["kpi_by_app"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_app"])
 
 
 def kpi_by_device(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_report(load_store(spark, tables), kpi.REPORT_DIMENSIONS["kpi_by_device"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_device"])
 
 
 def kpi_by_network(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_report(load_store(spark, tables), kpi.REPORT_DIMENSIONS["kpi_by_network"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_network"])
 
 
 def kpi_by_isp(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_report(load_store(spark, tables), kpi.REPORT_DIMENSIONS["kpi_by_isp"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_isp"])
 
 
 def kpi_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.kpi_report(load_store(spark, tables), kpi.REPORT_DIMENSIONS["kpi_by_channel"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_channel"])
 
 
 def kpi_by_app_channel(spark: SparkSession, tables: str) -> DataFrame:
     """A custom report: the same funnel over a caller's dimension list."""
-    return kpi.kpi_report(load_store(spark, tables), ["appid", "channelid"])
+    return _report(spark, tables, ["appid", "channelid"])
 
 
 def top_apps_by_spend(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """The ``k`` apps with the highest winning spend over the whole log."""
     spend = (
-        load_store(spark, tables)
+        _store(spark, tables, ["appid"])
         .groupBy("appid")
         .agg(kpi.money_sum("winprice").alias("spend"))
     )
@@ -68,7 +77,7 @@ def approx_reach_by_app(spark: SparkSession, tables: str, relative_sd: float = 0
     """
     from audience_engine.functions.text import not_blank
 
-    store = load_store(spark, tables)
+    store = load_store(spark, tables, ["appid", "imei"])
     imei = F.when(not_blank(F.col("imei")), F.col("imei"))
     return store.groupBy("appid").agg(
         F.approx_count_distinct(imei, relative_sd).cast("double").alias("reach")

@@ -20,7 +20,9 @@ def load_dictionary(spark: SparkSession, tables: str) -> DataFrame:
 def prepared_store(spark: SparkSession, tables: str) -> DataFrame:
     """Store rows with areas, app names and device codes attached."""
     return tag_ops.prepare_for_tags(
-        load_store(spark, tables), load_dictionary(spark, tables), read_table(spark, tables, BUSINESS_AREAS)
+        load_store(spark, tables, tag_ops.TAG_INPUT_COLUMNS),
+        load_dictionary(spark, tables),
+        read_table(spark, tables, BUSINESS_AREAS),
     )
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "audience_engine", master: str | None = None) -> SparkSession:
@@ -43,6 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Used where one result feeds several actions: later stages read the
+    written copy instead of recomputing its lineage, and a lost executor
+    costs no recomputation of earlier stages.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     root = checkpoint_root(spark)

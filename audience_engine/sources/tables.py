@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left its ``_SUCCESS`` marker at ``path``."""
+    return table_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset exists at ``path`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

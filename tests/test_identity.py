@@ -2,7 +2,6 @@
 
 import random
 
-
 from audience_engine.operators import identity as idg
 
 
@@ -105,3 +104,44 @@ def test_store_record_ids_skip_blank(spark):
     )
     got = sorted(tuple(r) for r in idg.store_record_ids(df).collect())
     assert got == [("u1", "imei", "IM1"), ("u2", "idfa", " MA2 ")]
+
+
+def _node_union_find(edges):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {n: find(n) for n in parent}
+
+
+def test_star_rounds_match_union_find_on_random_node_graphs(spark):
+    rnd = random.Random(11)
+    for n, m in [(60, 30), (200, 180), (300, 600), (80, 79)]:
+        if m == n - 1:
+            order = list(range(n))
+            rnd.shuffle(order)
+            edges = list(zip(order, order[1:]))
+        else:
+            edges = [(rnd.randrange(n), rnd.randrange(n)) for _ in range(m)]
+        edges = [(a, b) for a, b in edges if a != b]
+        df = spark.createDataFrame(edges, "src long, dst long")
+        got = {r["src"]: r["dst"] for r in idg.star_components(df).collect()}
+        want = _node_union_find(edges)
+        assert got == {k: v for k, v in want.items() if k != v}, (n, m)
+
+
+def test_star_forest_check(spark):
+    forest = spark.createDataFrame([(5, 1), (7, 1), (9, 2)], "src long, dst long")
+    two_centres = spark.createDataFrame([(5, 1), (5, 2)], "src long, dst long")
+    chain = spark.createDataFrame([(5, 3), (3, 1)], "src long, dst long")
+    assert idg._is_star_forest(forest)
+    assert not idg._is_star_forest(two_centres)
+    assert not idg._is_star_forest(chain)
