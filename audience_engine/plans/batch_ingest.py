@@ -131,7 +131,22 @@ def ods_insert_new(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def insert_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Batch records whose id the store already holds, with the stored day."""
-    store = load_store(spark, tables).select("uuid", F.col("run_date").alias("stored_run_date"))
-    batch = _batch(spark, tables)
-    return batch.join(store, "uuid").select("uuid", "file", "line_no", "stored_run_date")
+    """Try a strict insert of the batch into a fresh store copy; the conflicts.
+
+    The insert is refused as a whole when any batch id is already stored, and
+    the store stays as it was. Returns each conflicting batch record with the
+    stored row's day; an empty result means the batch was appended.
+    """
+    work = work_folder(spark, "ods-strict-insert")
+    store_path = f"{work}/store"
+    store = write_store(spark, tables, store_path)
+    keyed.write_table(_batch(spark, tables), f"{work}/batch")
+    batch = spark.read.parquet(f"{work}/batch")
+    stored_days = store.select("uuid", F.col("run_date").alias("stored_run_date"))
+    try:
+        keyed.insert_strict(spark, store_path, batch, STORE_KEYS, STORE_PARTITIONS)
+    except keyed.KeyConflictError as refused:
+        return refused.conflicts.join(stored_days, "uuid").select(
+            "uuid", "file", "line_no", "stored_run_date"
+        )
+    return spark.createDataFrame([], "uuid string, file string, line_no bigint, stored_run_date date")

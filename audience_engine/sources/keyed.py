@@ -20,7 +20,14 @@ from audience_engine.sources.tables import table_exists
 
 
 class KeyConflictError(RuntimeError):
-    """A strict insert found keys that the table already holds."""
+    """A strict insert found keys that the table already holds.
+
+    ``conflicts`` holds the batch rows whose keys were found.
+    """
+
+    def __init__(self, message: str, conflicts: DataFrame):
+        super().__init__(message)
+        self.conflicts = conflicts
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -115,7 +122,8 @@ def insert_strict(
     """Append ``batch``; refuse the whole batch when any key already exists."""
     table = read_or_none(spark, path)
     if table is not None:
-        if not key_conflicts(table, batch, keys).isEmpty():
-            raise KeyConflictError(f"batch holds keys already stored in {path}")
+        conflicts = key_conflicts(table, batch, keys)
+        if not conflicts.isEmpty():
+            raise KeyConflictError(f"batch holds keys already stored in {path}", conflicts)
         batch = _align(batch, table.columns, table)
     batch.write.mode("append").partitionBy(*partition_by).parquet(path)
