@@ -69,18 +69,21 @@ def top_apps_by_spend(spark: SparkSession, tables: str, k: int = 10) -> DataFram
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "appid", "spend")
 
 
-def approx_reach_by_app(spark: SparkSession, tables: str, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct non-blank IMEIs per app, estimated with HyperLogLog++.
-
-    ``relative_sd`` of 1% keeps the estimates well inside 5% of the exact
-    counts; the sketch is merged map-side, so no group's values are gathered.
+def approx_reach_by_app(spark: SparkSession, tables: str, lg_config_k: int = 16) -> DataFrame:
+    """Distinct non-blank IMEIs per app, estimated with an HLL sketch.
+
+    The sketch keeps small groups as a list of hashed coupons, so their
+    counts are exact in practice, and switches to HLL registers as a group
+    grows; with ``2^16`` registers the relative standard error is about
+    0.4%, far inside 5%. Sketches are merged map-side, so no group's values
+    are gathered in one place.
     """
     from audience_engine.functions.text import not_blank
 
     store = load_store(spark, tables, ["appid", "imei"])
     imei = F.when(not_blank(F.col("imei")), F.col("imei"))
     return store.groupBy("appid").agg(
-        F.approx_count_distinct(imei, relative_sd).cast("double").alias("reach")
+        F.hll_sketch_estimate(F.hll_sketch_agg(imei, lg_config_k)).cast("double").alias("reach")
     )
 
 
