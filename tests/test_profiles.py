@@ -20,12 +20,8 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="module")
-def expected_profiles(spark, tables):
-    store_ids = [(r["uuid"], r["name"], r["value"]) for r in ingest.record_ids(spark, tables).collect()]
-    hist_ids = [(r["main_id"], r["name"], r["value"]) for r in profiles.profile_import_ids(spark, tables).collect()]
-    records = {r["uuid"] for r in ingest.ods_dedup(spark, tables).collect()}
-    records |= {r["main_id"] for r in spark.read.parquet(f"{tables}/profile_history.parquet").collect()}
+def python_profiles(records, id_rows, weight_rows):
+    """Profiles by union-find: records linked through shared (name, value) pairs."""
     parent = {}
 
     def find(x):
@@ -34,7 +30,7 @@ def expected_profiles(spark, tables):
             x = parent[x]
         return x
 
-    for rec, name, value in store_ids + hist_ids:
+    for rec, name, value in id_rows:
         a, b = find(("r", rec)), find(("i", name, value))
         if a != b:
             parent[a] = b
@@ -44,36 +40,51 @@ def expected_profiles(spark, tables):
     label = {root: min(rs) for root, rs in members.items()}
     comp = {r: label[find(("r", r))] for r in records}
     ids = {c: set() for c in label.values()}
-    for rec, name, value in store_ids + hist_ids:
+    for rec, name, value in id_rows:
         ids[comp[rec]].add((name, value))
     weights = {}
-    for r in tags.record_tags(spark, tables).collect():
-        key = (comp[r["uuid"]], r["tag"])
-        weights[key] = weights.get(key, 0.0) + r["weight"]
-    for r in profiles.decay_tags(spark, tables).collect():
-        key = (comp[r["main_id"]], r["tag"])
-        weights[key] = weights.get(key, 0.0) + r["weight"]
+    for rec, tag, w in weight_rows:
+        key = (comp[rec], tag)
+        weights[key] = weights.get(key, 0.0) + w
     tag_lists = {c: [] for c in label.values()}
     for (c, t), w in weights.items():
         tag_lists[c].append((t, w))
     return {c: (sorted(ids[c]), sorted(tag_lists[c])) for c in label.values()}
 
 
-@pytest.fixture(scope="module")
-def built_profiles(spark, tables):
-    rows = profiles.user_profiles(spark, tables).collect()
+def assert_same_profiles(got, want):
+    assert set(got) == set(want)
+    for main_id, (ids, tag_list) in want.items():
+        got_ids, got_tags = got[main_id]
+        assert got_ids == ids, main_id
+        assert [t for t, _ in got_tags] == [t for t, _ in tag_list], main_id
+        for (_, a), (_, b) in zip(got_tags, tag_list):
+            assert abs(a - b) < 1e-9, main_id
+
+
+def profile_dict(rows):
     return {r["main_id"]: ([(e["name"], e["value"]) for e in r["ids"]],
                            [(e["tag"], e["weight"]) for e in r["tags"]]) for r in rows}
 
 
+@pytest.fixture(scope="module")
+def expected_profiles(spark, tables):
+    store_ids = [(r["uuid"], r["name"], r["value"]) for r in ingest.record_ids(spark, tables).collect()]
+    hist_ids = [(r["main_id"], r["name"], r["value"]) for r in profiles.profile_import_ids(spark, tables).collect()]
+    records = {r["uuid"] for r in ingest.ods_dedup(spark, tables).collect()}
+    records |= {r["main_id"] for r in spark.read.parquet(f"{tables}/profile_history.parquet").collect()}
+    weights = [(r["uuid"], r["tag"], r["weight"]) for r in tags.record_tags(spark, tables).collect()]
+    weights += [(r["main_id"], r["tag"], r["weight"]) for r in profiles.decay_tags(spark, tables).collect()]
+    return python_profiles(records, store_ids + hist_ids, weights)
+
+
+@pytest.fixture(scope="module")
+def built_profiles(spark, tables):
+    return profile_dict(profiles.user_profiles(spark, tables).collect())
+
+
 def test_user_profiles_match_union_find(expected_profiles, built_profiles):
-    assert set(built_profiles) == set(expected_profiles)
-    for main_id, (ids, tag_list) in expected_profiles.items():
-        got_ids, got_tags = built_profiles[main_id]
-        assert got_ids == ids, main_id
-        assert [t for t, _ in got_tags] == [t for t, _ in tag_list], main_id
-        for (_, a), (_, b) in zip(got_tags, tag_list):
-            assert abs(a - b) < 1e-9, main_id
+    assert_same_profiles(built_profiles, expected_profiles)
 
 
 def test_export_text(spark, tables, built_profiles):
