@@ -14,8 +14,11 @@ from audience_engine.operators.ip_lookup import lookup_locations, lookup_regions
 
 # Raw location fields of the log, replaced by the looked-up ones.
 RAW_LOCATION_COLUMNS = ["provincename", "cityname", "lang", "lat"]
-# Columns added at ingest, in this order.
-LOCATION_COLUMNS = ["province", "city", "latitude", "longitude", "geoHash"]
+# Columns added at ingest, in this order: two from the region database,
+# three from the location database.
+REGION_COLUMNS = ["province", "city"]
+COORDINATE_COLUMNS = ["latitude", "longitude", "geoHash"]
+LOCATION_COLUMNS = REGION_COLUMNS + COORDINATE_COLUMNS
 
 # The 15 device identifier columns.
 ID_BASES = ["imei", "mac", "idfa", "openudid", "androidid"]
@@ -43,13 +46,24 @@ def dedup_latest(ad_log: DataFrame) -> DataFrame:
 
 
 def enrich_location(
-    df: DataFrame, ip_regions: DataFrame, ip_locations: DataFrame, precision: int = 8
+    df: DataFrame,
+    ip_regions: DataFrame,
+    ip_locations: DataFrame,
+    precision: int = 8,
+    columns: list[str] = LOCATION_COLUMNS,
 ) -> DataFrame:
-    """Append the looked-up location columns and drop the raw ones."""
-    with_region = lookup_regions(df, "ip", ip_regions).drop("carrier")
-    with_location = lookup_locations(with_region, "ip", ip_locations, precision)
+    """Append the looked-up location ``columns`` and drop the raw ones.
+
+    Each database is joined only when one of its columns is asked for.
+    """
+    out = df
+    if any(c in REGION_COLUMNS for c in columns):
+        out = lookup_regions(out, "ip", ip_regions).drop("carrier")
+    if any(c in COORDINATE_COLUMNS for c in columns):
+        out = lookup_locations(out, "ip", ip_locations, precision)
+    added = [c for c in LOCATION_COLUMNS if c in out.columns and c not in df.columns]
     kept = [c for c in df.columns if c not in RAW_LOCATION_COLUMNS and c not in LOCATION_COLUMNS]
-    return with_location.select(*kept, *LOCATION_COLUMNS)
+    return out.select(*kept, *added)
 
 
 def ingest_ods(

@@ -29,7 +29,7 @@ def load_store(spark: SparkSession, tables: str, columns: list[str] | None = Non
     raw = [c for c in columns if c in log.columns and c not in ods_ops.RAW_LOCATION_COLUMNS]
     keep = list(dict.fromkeys(["uuid", "run_date", "recv_ts", *(["ip"] if located else []), *raw]))
     rows = ods_ops.dedup_latest(log.select(*keep))
-    return ods_ops.enrich_location(rows, regions, locations) if located else rows
+    return ods_ops.enrich_location(rows, regions, locations, columns=columns) if located else rows
 
 
 def load_day_store(
@@ -60,7 +60,9 @@ def load_day_store(
     )
     newer = (latest["uuid"] == others["_other_uuid"]) & (others["_other_ts"] > latest["recv_ts"])
     kept = latest.join(others, newer, "left_anti")
-    return ods_ops.enrich_location(kept, regions, locations) if located else kept
+    if not located:
+        return kept
+    return ods_ops.enrich_location(kept, regions, locations, columns=columns or ods_ops.LOCATION_COLUMNS)
 
 
 def ingest_ods(spark: SparkSession, tables: str) -> DataFrame:
