@@ -14,7 +14,9 @@ from audience_engine.operators import tags as tag_ops
 from audience_engine.plans.ingest import RECORD_IDS_SELECT, load_store
 from audience_engine.plans.tags import load_dictionary
 from audience_engine.operators.ods import ID_COLUMNS
-from audience_engine.session import checkpointed
+from audience_engine.session import checkpointed, work_folder
+from audience_engine.sources import keyed
+from audience_engine.sources.documents import write_documents
 from audience_engine.sources.tables import BUSINESS_AREAS, PROFILE_HISTORY, read_table
 from audience_engine.plans.store_sql import PROFILE_ITEMS_SQL, STORE_CTES
 
@@ -234,20 +236,32 @@ def decay_tags(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def profile_export_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Profiles in the stored text form, written as the profile table keyed by main_id."""
     p = all_profiles(spark, tables)
-    return p.select("main_id", ptext.ids_text(F.col("ids")).alias("ids"), ptext.tags_text(F.col("tags")).alias("tags"))
+    text = p.select("main_id", ptext.ids_text(F.col("ids")).alias("ids"), ptext.tags_text(F.col("tags")).alias("tags"))
+    return keyed.publish(spark, text, f"{work_folder(spark, 'profile-text')}/profiles")
 
 
 def profile_documents(spark: SparkSession, tables: str) -> DataFrame:
-    return prof.profile_documents(all_profiles(spark, tables))
+    """Profile documents, written as a table keyed by main_id (a re-run replaces it)."""
+    docs = prof.profile_documents(all_profiles(spark, tables))
+    return keyed.publish(spark, docs, f"{work_folder(spark, 'profile-docs')}/documents")
 
 
 def profile_documents_json(spark: SparkSession, tables: str) -> DataFrame:
-    return prof.documents_json(prof.profile_documents(all_profiles(spark, tables)))
+    """Profile documents as JSON text, written as JSON-lines files and read back."""
+    docs = prof.documents_json(prof.profile_documents(all_profiles(spark, tables)))
+    path = f"{work_folder(spark, 'profile-json')}/documents"
+    write_documents(docs, path)
+    return spark.read.text(path).select(
+        F.get_json_object("value", "$.main_id").alias("main_id"), F.col("value").alias("json")
+    )
 
 
 def profile_cells(spark: SparkSession, tables: str) -> DataFrame:
-    return prof.profile_cells(all_profiles(spark, tables))
+    """Profile cells, written as a cell table keyed by row key, family and qualifier."""
+    cells = prof.profile_cells(all_profiles(spark, tables))
+    return keyed.publish(spark, cells, f"{work_folder(spark, 'profile-cells')}/cells", ["family"])
 
 
 # DuckDB statements of what the jobs above return, over the input tables

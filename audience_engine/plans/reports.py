@@ -8,6 +8,8 @@ from pyspark.sql.window import Window
 
 from audience_engine.operators import kpi
 from audience_engine.plans.ingest import load_store
+from audience_engine.session import work_folder
+from audience_engine.sources import keyed
 from audience_engine.plans.store_sql import COUNTERS, MONEY_ROWS_SQL, kpi_report_sql, with_store
 
 
@@ -16,12 +18,17 @@ def _store(spark: SparkSession, tables: str, dims: list[str]) -> DataFrame:
     return load_store(spark, tables, [*dims, *kpi.COUNTER_INPUTS])
 
 
-def _report(spark: SparkSession, tables: str, dims: list[str]) -> DataFrame:
-    return kpi.kpi_report(_store(spark, tables, dims), dims)
+def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Write the report's ``report_date`` partitions to a report table; read it back."""
+    return keyed.publish(spark, report, f"{work_folder(spark, 'reports')}/{name}", ["report_date"])
+
+
+def _report(spark: SparkSession, tables: str, dims: list[str], name: str) -> DataFrame:
+    return _published(spark, name, kpi.kpi_report(_store(spark, tables, dims), dims))
 
 
 def region_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return kpi.region_counts(load_store(spark, tables, ["province", "city"]))
+    return _published(spark, "region_counts", kpi.region_counts(load_store(spark, tables, ["province", "city"])))
 
 
 def kpi_counters(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,32 +36,32 @@ def kpi_counters(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def kpi_by_region(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_region"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_region"], "kpi_by_region")
 
 
 def kpi_by_app(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_app"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_app"], "kpi_by_app")
 
 
 def kpi_by_device(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_device"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_device"], "kpi_by_device")
 
 
 def kpi_by_network(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_network"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_network"], "kpi_by_network")
 
 
 def kpi_by_isp(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_isp"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_isp"], "kpi_by_isp")
 
 
 def kpi_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_channel"])
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_channel"], "kpi_by_channel")
 
 
 def kpi_by_app_channel(spark: SparkSession, tables: str) -> DataFrame:
     """A custom report: the same funnel over a caller's dimension list."""
-    return _report(spark, tables, ["appid", "channelid"])
+    return _report(spark, tables, ["appid", "channelid"], "kpi_by_app_channel")
 
 
 def top_apps_by_spend(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:

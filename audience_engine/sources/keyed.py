@@ -56,6 +56,20 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def publish(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and return the table as written, columns in order.
+
+    With ``partition_by`` only the partitions present in ``df`` are replaced,
+    so re-publishing a day replaces that day alone; without it the whole
+    table is replaced. The explicit schema keeps an empty result readable.
+    """
+    if partition_by:
+        write_partitions(df, path, partition_by)
+    else:
+        write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace the whole table at ``path``."""
     writer = df.write.mode("overwrite")
