@@ -49,21 +49,21 @@ def ingest_batch(
     The enriched batch is written to ``batch_path`` first, so the store merge
     reads a materialised batch rather than re-parsing the lines.
     """
-    keyed.write_table(enrich_batch(lines, ip_regions, ip_locations), batch_path)
-    batch = spark.read.parquet(batch_path)
-    keyed.upsert(
-        spark, quarantine_path, json_log.rejected_lines(lines).join(
-            lines.select("file", "line_no", "run_date").distinct(), ["file", "line_no"]
-        ), ["file", "line_no"], ["run_date"]
+    enriched = enrich_batch(lines, ip_regions, ip_locations)
+    keyed.write_table(enriched, batch_path)
+    batch = spark.read.schema(enriched.schema).parquet(batch_path)
+    rejected = json_log.rejected_lines(lines).join(
+        lines.select("file", "line_no", "run_date").distinct(), ["file", "line_no"]
     )
+    keyed.upsert(spark, quarantine_path, rejected, ["file", "line_no"], ["run_date"])
     keyed.upsert(spark, store_path, batch, STORE_KEYS, STORE_PARTITIONS)
-    return BatchResult(batch, spark.read.parquet(quarantine_path))
+    quarantine = spark.read.schema(rejected.schema).parquet(quarantine_path).select(*rejected.columns)
+    return BatchResult(batch, quarantine)
 
 
 def write_store(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Write the store built from the log of ``tables`` and read it back."""
-    keyed.write_table(load_store(spark, tables), store_path, STORE_PARTITIONS)
-    return spark.read.parquet(store_path)
+    return keyed.publish(spark, load_store(spark, tables), store_path, STORE_PARTITIONS)
 
 
 def _batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,11 +102,10 @@ def ods_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the batch into a fresh store copy; every surviving row and its source."""
     work = work_folder(spark, "ods-upsert")
     store_path = f"{work}/store"
-    write_store(spark, tables, store_path)
-    keyed.write_table(_batch(spark, tables), f"{work}/batch")
-    batch = spark.read.parquet(f"{work}/batch")
+    store = write_store(spark, tables, store_path)
+    batch = keyed.publish(spark, _batch(spark, tables), f"{work}/batch")
     keyed.upsert(spark, store_path, batch, STORE_KEYS, STORE_PARTITIONS)
-    merged = spark.read.parquet(store_path)
+    merged = spark.read.schema(store.schema).parquet(store_path)
     marks = batch.select("uuid", F.lit("batch").alias("_from"))
     return merged.join(marks, "uuid", "left").select(
         "uuid",
@@ -122,12 +121,11 @@ def ods_insert_new(spark: SparkSession, tables: str) -> DataFrame:
     work = work_folder(spark, "ods-insert")
     store_path = f"{work}/store"
     store = write_store(spark, tables, store_path)
-    keyed.write_table(_batch(spark, tables), f"{work}/batch")
-    batch = spark.read.parquet(f"{work}/batch")
-    added = batch.join(store.select("uuid"), "uuid", "left_anti").select("uuid", "file", "line_no", "run_date")
-    keyed.write_table(added, f"{work}/added")
+    batch = keyed.publish(spark, _batch(spark, tables), f"{work}/batch")
+    new_rows = batch.join(store.select("uuid"), "uuid", "left_anti").select("uuid", "file", "line_no", "run_date")
+    added = keyed.publish(spark, new_rows, f"{work}/added")
     keyed.insert_new(spark, store_path, batch, STORE_KEYS, STORE_PARTITIONS)
-    return spark.read.parquet(f"{work}/added")
+    return added
 
 
 def insert_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,8 +138,7 @@ def insert_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     work = work_folder(spark, "ods-strict-insert")
     store_path = f"{work}/store"
     store = write_store(spark, tables, store_path)
-    keyed.write_table(_batch(spark, tables), f"{work}/batch")
-    batch = spark.read.parquet(f"{work}/batch")
+    batch = keyed.publish(spark, _batch(spark, tables), f"{work}/batch")
     stored_days = store.select("uuid", F.col("run_date").alias("stored_run_date"))
     try:
         keyed.insert_strict(spark, store_path, batch, STORE_KEYS, STORE_PARTITIONS)

@@ -30,9 +30,23 @@ class KeyConflictError(RuntimeError):
         self.conflicts = conflicts
 
 
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether any Parquet data file lies under ``path`` (a listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None when there is none."""
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+    """The table at ``path``, or None when there is none or it holds no rows."""
+    return spark.read.parquet(path) if _holds_data(spark, path) else None
 
 
 def _align(batch: DataFrame, columns: list[str], like: DataFrame) -> DataFrame:
