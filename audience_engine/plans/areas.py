@@ -61,14 +61,29 @@ def area_attach(spark: SparkSession, tables: str) -> DataFrame:
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views under their own names; the tests compare each job with its statement.
 
-CELL_CENTROIDS_SQL = with_store(
-    """
+CELL_CENTROIDS_SELECT = """
 SELECT geoHash AS geo_hash, round(avg(longitude), 6) AS avg_longitude, round(avg(latitude), 6) AS avg_latitude,
        count(*) AS records
 FROM store
 WHERE longitude BETWEEN 73.67 AND 135.06 AND latitude BETWEEN 3.87 AND 53.56
 GROUP BY geoHash
 """
+CELL_CENTROIDS_SQL = with_store(CELL_CENTROIDS_SELECT)
+
+AREA_NEW_CELLS_SQL = with_store(
+    f"""
+, cells AS ({CELL_CENTROIDS_SELECT})
+SELECT geo_hash, avg_longitude, avg_latitude FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM business_areas b WHERE b.geo_hash = c.geo_hash AND b.area IS NOT NULL)
+"""
+)
+
+AREA_KNOWN_CELLS_SQL = with_store(
+    f"""
+, cells AS ({CELL_CENTROIDS_SELECT})
+SELECT c.geo_hash, c.avg_longitude, c.avg_latitude, b.area
+FROM cells c JOIN business_areas b ON b.geo_hash = c.geo_hash AND b.area IS NOT NULL
+"""
 )
 
 AREA_ATTACH_SQL = with_store(

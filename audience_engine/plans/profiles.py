@@ -301,3 +301,25 @@ SELECT DISTINCT uuid AS record, name, value FROM rec_ids
 UNION
 SELECT main_id AS record, name, value FROM ({PROFILE_IMPORT_IDS_SQL})
 """
+
+IDENTITY_VERTICES_SQL = f"""
+WITH {STORE_CTES}
+SELECT 'record' AS kind, CAST(NULL AS VARCHAR) AS name, uuid AS value FROM store
+UNION
+SELECT 'record', NULL, main_id FROM profile_history
+UNION
+SELECT 'id', name, value FROM ({IDENTITY_EDGES_SQL})
+"""
+
+IDENTITY_TRIPLETS_SQL = f"""
+WITH {STORE_CTES},
+edges AS (SELECT * FROM ({IDENTITY_EDGES_SQL})),
+records AS (
+  SELECT uuid AS record, 'log' AS source, run_date FROM store
+  UNION ALL
+  SELECT main_id, 'history', CAST(NULL AS DATE) FROM profile_history
+),
+degrees AS (SELECT name, value, CAST(count(DISTINCT record) AS BIGINT) AS degree FROM edges GROUP BY name, value)
+SELECT e.record, e.name, e.value, r.source, r.run_date, d.degree
+FROM edges e JOIN records r ON e.record = r.record JOIN degrees d ON d.name = e.name AND d.value = e.value
+"""

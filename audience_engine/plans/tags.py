@@ -113,3 +113,61 @@ FROM (SELECT uuid, unnest(string_split(keywords, ',')) AS item FROM store WHERE
 WHERE NOT {blank_sql('item')}
 """
 )
+
+_DICT_CTES = f"""
+, dict AS ({SCAN_DICTIONARY_SQL}),
+dev AS (SELECT key, value FROM dict WHERE source = 'device')"""
+
+TAG_AREA_SQL = with_store(
+    f"""
+, attached AS (SELECT s.uuid, b.area FROM store s LEFT JOIN business_areas b ON s.geoHash = b.geo_hash)
+SELECT DISTINCT uuid, 'BA@' || item AS tag
+FROM (SELECT uuid, unnest(string_split(area, ':')) AS item FROM attached WHERE area IS NOT NULL)
+WHERE NOT {blank_sql('item')}
+"""
+)
+
+TAG_APP_SQL = with_store(
+    f"""
+{_DICT_CTES}
+SELECT s.uuid, 'APP@' || coalesce(d.value, s.appid) AS tag
+FROM store s LEFT JOIN (SELECT key, value FROM dict WHERE source = 'app') d ON s.appid = d.key
+WHERE NOT {blank_sql('s.appid')}
+"""
+)
+
+
+def _device_tag_sql(prefix: str, source: str, default_key: str) -> str:
+    return f"""
+SELECT s.uuid, '{prefix}@' || coalesce(c.value, (SELECT value FROM dev WHERE key = '{default_key}')) AS tag
+FROM store s LEFT JOIN dev c ON {source} = c.key AND NOT {blank_sql(source)}"""
+
+
+TAG_DEVICE_SQL = with_store(
+    f"""
+{_DICT_CTES}
+SELECT DISTINCT uuid, tag FROM ({_device_tag_sql('DC', 'CAST(s.client AS VARCHAR)', '4')}
+UNION ALL {_device_tag_sql('DN', 's.networkmannername', 'NETWORKOTHER')}
+UNION ALL {_device_tag_sql('DI', 's.ispname', 'OPERATOROTHER')}
+) WHERE tag IS NOT NULL
+"""
+)
+
+RECORD_TAGS_SQL = (
+    "SELECT DISTINCT uuid, tag, 1.0 AS weight FROM ("
+    + " UNION ALL ".join(
+        f"SELECT uuid, tag FROM ({q})"
+        for q in [
+            TAG_AD_TYPE_SQL,
+            TAG_CHANNEL_SQL,
+            TAG_KEYWORDS_SQL,
+            TAG_REGION_SQL,
+            TAG_GENDER_SQL,
+            TAG_AGE_SQL,
+            TAG_AREA_SQL,
+            TAG_APP_SQL,
+            TAG_DEVICE_SQL,
+        ]
+    )
+    + ")"
+)

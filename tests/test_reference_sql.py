@@ -35,6 +35,14 @@ CASES = [
     (profiles.decay_tags, profiles.DECAY_TAGS_SQL),
     (areas.cell_centroids, areas.CELL_CENTROIDS_SQL),
     (areas.area_attach, areas.AREA_ATTACH_SQL),
+    (areas.area_new_cells, areas.AREA_NEW_CELLS_SQL),
+    (areas.area_known_cells, areas.AREA_KNOWN_CELLS_SQL),
+    (tags.tag_area, tags.TAG_AREA_SQL),
+    (tags.tag_app, tags.TAG_APP_SQL),
+    (tags.tag_device, tags.TAG_DEVICE_SQL),
+    (tags.record_tags, tags.RECORD_TAGS_SQL),
+    (profiles.identity_vertices, profiles.IDENTITY_VERTICES_SQL),
+    (profiles.identity_triplets, profiles.IDENTITY_TRIPLETS_SQL),
     (profiles.identity_edges, profiles.IDENTITY_EDGES_SQL),
 ]
 
