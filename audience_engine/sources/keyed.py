@@ -84,6 +84,17 @@ def publish(spark: SparkSession, df: DataFrame, path: str, partition_by: list[st
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def clear_partition(like: DataFrame, path: str, column: str, value: str) -> None:
+    """Overwrite one partition of the table at ``path`` with no rows.
+
+    The equivalent of ``INSERT OVERWRITE ... PARTITION (column = value)``
+    with an empty query: Spark's overwrite replaces the partition folder,
+    and a folder without data files is no partition when the table is read.
+    """
+    empty = like.where(F.lit(False)).drop(column)
+    empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace the whole table at ``path``."""
     writer = df.write.mode("overwrite")

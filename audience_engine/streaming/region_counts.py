@@ -3,9 +3,9 @@
 The log is read as a file stream. Each row is enriched with its region by the
 same broadcast range lookup as the batch store. A stateful operator keyed by
 ``uuid`` remembers which version of each record is counted (the latest
-``recv_ts``, ties broken by a row hash as in the batch store); when a newer
-version arrives it emits ``-1`` for the group of the old version and ``+1``
-for the new one. A streaming aggregation sums these deltas per
+``recv_ts``, ties broken by a hash of the columns read, as in the batch
+count); when a newer version arrives it emits ``-1`` for the group of the old
+version and ``+1`` for the new one. A streaming aggregation sums these deltas per
 ``(report_date, province, city)``, so a record counts once however often and
 in whatever order its versions arrive. State lives in the checkpoint, so a
 restart resumes without double counting.
@@ -33,6 +33,9 @@ from audience_engine.operators.ip_lookup import lookup_regions
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GROUP_COLUMNS = ["report_date", "province", "city"]
+# The log columns the count reads, in the order the batch store reads them;
+# versions tied in time are decided by a hash of these, as in the batch job.
+COUNTED_COLUMNS = ["uuid", "run_date", "recv_ts", "ip"]
 _STATE_SCHEMA = "recv_ts timestamp_ntz, row_hash bigint, report_date date, province string, city string"
 _DELTA_SCHEMA = "report_date date, province string, city string, delta long"
 
@@ -64,7 +67,7 @@ def _versions_to_deltas(
 
 def region_deltas(log_stream: DataFrame, ip_regions: DataFrame) -> DataFrame:
     """Streaming ``(report_date, province, city, delta)`` rows from raw log rows."""
-    hashed = log_stream.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in log_stream.columns]))
+    hashed = log_stream.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in COUNTED_COLUMNS]))
     located = lookup_regions(
         hashed.select("uuid", "recv_ts", "row_hash", F.col("run_date").alias("report_date"), "ip"),
         "ip",
