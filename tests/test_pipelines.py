@@ -64,3 +64,41 @@ def test_daily_profiles_of_first_day(spark, tables):
                 for r in profiles.decay_tags(spark, tables).collect() if r["main_id"] in kept]
     want = python_profiles(on_day | kept, id_rows, weights)
     assert_same_profiles(profile_dict(pipelines.daily_profiles(spark, tables).collect()), want)
+
+
+def test_profile_replay_carries_decayed_profiles(spark, tables):
+    store = {r["uuid"]: r["run_date"] for r in ingest.ods_dedup(spark, tables).collect()}
+    ids_of = {}
+    for r in ingest.record_ids(spark, tables).collect():
+        ids_of.setdefault(r["uuid"], []).append((r["name"], r["value"]))
+    tags_of = {}
+    for r in tags.record_tags(spark, tables).collect():
+        tags_of.setdefault(r["uuid"], []).append((r["tag"], r["weight"]))
+    days = sorted(set(store.values()))
+    hist = spark.read.parquet(f"{tables}/profile_history.parquet")
+    first_hist = {r["main_id"] for r in hist.where(F.col("snapshot_date") == F.lit(days[0] - dt.timedelta(days=1))).collect()}
+    prev_ids = {}
+    for r in profiles.profile_import_ids(spark, tables).collect():
+        if r["main_id"] in first_hist:
+            prev_ids.setdefault(r["main_id"], []).append((r["name"], r["value"]))
+    prev_tags = {}
+    for r in profiles.decay_tags(spark, tables).collect():
+        if r["main_id"] in first_hist:
+            prev_tags.setdefault(r["main_id"], []).append((r["tag"], r["weight"]))
+    prev_records = set(first_hist)
+    replayed = {}
+    for r in pipelines.profile_replay(spark, tables).collect():
+        replayed.setdefault(r["profile_date"], []).append(r)
+    assert sorted(replayed) == days
+    for day in days[:4]:
+        on_day = {u for u, d in store.items() if d == day}
+        records = on_day | prev_records
+        id_rows = [(u, n, v) for u in on_day for n, v in ids_of.get(u, [])]
+        id_rows += [(m, n, v) for m in prev_records for n, v in prev_ids.get(m, [])]
+        weights = [(u, t, w) for u in on_day for t, w in tags_of.get(u, [])]
+        weights += [(m, t, w) for m in prev_records for t, w in prev_tags.get(m, [])]
+        want = python_profiles(records, id_rows, weights)
+        assert_same_profiles(profile_dict(replayed[day]), want)
+        prev_records = set(want)
+        prev_ids = {m: ids for m, (ids, _) in want.items()}
+        prev_tags = {m: [(t, w * 0.92) for t, w in tag_list] for m, (_, tag_list) in want.items()}
