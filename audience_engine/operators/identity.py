@@ -177,3 +177,26 @@ def vertex_components(record_labels: DataFrame, id_labels: DataFrame) -> DataFra
     )
     ids = id_labels.select(F.lit(ID_KIND).alias("kind"), "name", "value", "component")
     return recs.unionByName(ids)
+
+
+def with_default_vertices(
+    vertices: DataFrame, edges: DataFrame, defaults: dict, id_col: str = "id", src: str = "src", dst: str = "dst"
+) -> DataFrame:
+    """``vertices`` plus one vertex with ``defaults`` for every edge end that has none.
+
+    A property graph built from an edge list may name ends missing from its
+    vertex table; they get default attributes instead of being dropped.
+    """
+    ends = edges.select(F.col(src).alias(id_col)).unionByName(edges.select(F.col(dst).alias(id_col))).distinct()
+    missing = ends.join(vertices.select(id_col), id_col, "left_anti")
+    types = dict((f.name, f.dataType) for f in vertices.schema.fields)
+    filled = missing.select(id_col, *[F.lit(v).cast(types[c]).alias(c) for c, v in defaults.items()])
+    return vertices.unionByName(filled, allowMissingColumns=True)
+
+
+def triplets(vertices: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
+    """Every edge with the attributes of both ends, prefixed ``src_`` and ``dst_``."""
+    attrs = [c for c in vertices.columns if c != id_col]
+    s = vertices.select(F.col(id_col).alias(src), *[F.col(c).alias(f"src_{c}") for c in attrs])
+    d = vertices.select(F.col(id_col).alias(dst), *[F.col(c).alias(f"dst_{c}") for c in attrs])
+    return edges.join(s, src).join(d, dst)
