@@ -4,24 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-# Rows a lookup side may hold and still be shipped to every executor.
+# Rows and bytes a lookup side may hold and still be shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds no more than ``max_rows`` rows.
+def _row_bytes(df: DataFrame):
+    """Bytes of one row: text and binary by their length, other values as 8 bytes."""
+    total = F.lit(0)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            total = total + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            total = total + F.lit(8)
+    return total
 
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap on a
-    large input.
+
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` holds no more than ``max_rows`` rows and ``max_bytes`` of data.
+
+    One job counts at most ``max_rows + 1`` rows and sums their sizes, so the
+    check stays cheap on a large input.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    head = df.limit(max_rows + 1)
+    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(head)), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when its rows and bytes are within bounds, else ``df``.
 
-    Beyond the bound the join stays a shuffle join, which adaptive execution
+    Beyond the bounds the join stays a shuffle join, which adaptive execution
     may still turn into a broadcast at run time or split on skewed keys.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(df, max_rows, max_bytes) else df

@@ -75,3 +75,12 @@ def test_weight_text(spark):
     df = spark.createDataFrame([(1.0,), (2.84,), (0.0001,), (0.7163929600000001,), (5e-4,), (3.0000004,)], "w double")
     got = [r[0] for r in df.select(weight_text(F.col("w"))).collect()]
     assert got == ["1.0", "2.84", "0.0001", "0.716393", "0.0005", "3.0"]
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    from audience_engine.operators.sizing import has_at_most
+
+    df = spark.createDataFrame([("x" * 100, 1)] * 10, "s string, n long")
+    assert has_at_most(df, 10, 10 * 108)
+    assert not has_at_most(df, 9, 10 * 108)
+    assert not has_at_most(df, 10, 10 * 108 - 1)
