@@ -17,7 +17,7 @@ label is the smallest record id in it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.text import not_blank
@@ -140,12 +140,14 @@ def components(records: DataFrame, edges: DataFrame, max_rounds: int = 64) -> tu
         edges.select("name", "value").distinct().withColumn("node", F.monotonically_increasing_id())
     )
     rec_nodes = edges.join(ids, ["name", "value"]).select("record", "node")
-    w = Window.partitionBy("record")
-    with_min = rec_nodes.withColumn("m", F.min("node").over(w))
-    star = with_min.where(F.col("node") != F.col("m")).select(
-        F.col("node").alias("src"), F.col("m").alias("dst")
+    # A record's smallest identifier, aggregated map-side: a stored profile
+    # may carry a huge number of identifiers, which must not meet in one task.
+    rec_anchor = rec_nodes.groupBy("record").agg(F.min("node").alias("m"))
+    star = (
+        rec_nodes.join(rec_anchor, "record")
+        .where(F.col("node") != F.col("m"))
+        .select(F.col("node").alias("src"), F.col("m").alias("dst"))
     )
-    rec_anchor = with_min.select("record", "m").distinct()
     roots = star_components(star, max_rounds).select(F.col("src").alias("node"), F.col("dst").alias("root"))
 
     def root_of(df: DataFrame, col: str) -> DataFrame:

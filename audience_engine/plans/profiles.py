@@ -187,7 +187,8 @@ def identity_triplets(spark: SparkSession, tables: str) -> DataFrame:
     store, history = _inputs(spark, tables)
     edges = idg.graph_edges(idg.store_record_ids(store), history.ids)
     records = idg.graph_records(store, history.records)
-    degree = edges.groupBy("name", "value").agg(F.countDistinct("record").alias("degree"))
+    # Edges are distinct, so each row is one more record carrying the identifier.
+    degree = edges.groupBy("name", "value").agg(F.count(F.lit(1)).alias("degree"))
     return (
         edges.join(records, "record")
         .join(degree, ["name", "value"])
