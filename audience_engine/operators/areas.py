@@ -121,12 +121,19 @@ def refresh_known(known: DataFrame, districts: DataFrame) -> DataFrame:
     return joined.select("geo_hash", "old_area", "new_area", changed.alias("changed"))
 
 
+def area_table(areas: DataFrame) -> DataFrame:
+    """``(_area_cell, _area)`` of the area table, broadcast when proven small."""
+    return broadcast_if_small(areas.select(F.col("geo_hash").alias("_area_cell"), F.col("area").alias("_area")))
+
+
 def attach_areas(store: DataFrame, areas: DataFrame | None) -> DataFrame:
     """Add ``area``: the stored area of the row's cell, or null."""
-    if areas is None:
+    return attach_area_table(store, None if areas is None else area_table(areas))
+
+
+def attach_area_table(store: DataFrame, table: DataFrame | None) -> DataFrame:
+    """Add ``area`` from a prepared ``area_table``; null everywhere without one."""
+    if table is None:
         return store.withColumn("area", F.lit(None).cast("string"))
-    table = broadcast_if_small(
-        areas.select(F.col("geo_hash").alias("_area_cell"), F.col("area").alias("_area"))
-    )
     joined = store.join(table, store["geoHash"] == table["_area_cell"], "left")
     return joined.withColumn("area", F.col("_area")).drop("_area_cell", "_area")

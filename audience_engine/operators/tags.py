@@ -10,6 +10,7 @@ used exactly as stored, untrimmed and case kept.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,13 +131,19 @@ STANDARD_RULES: dict[str, TagRule] = {
 }
 
 
-def with_app_names(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``app_name``: the app dictionary's value for the exact appid, else appid."""
-    apps = broadcast_if_small(
-        dictionary_for(dictionary, APP).select(
-            F.col("key").alias("_app_key"), F.col("value").alias("_app_value")
-        )
+def _app_table(dictionary: DataFrame) -> DataFrame:
+    return broadcast_if_small(
+        dictionary_for(dictionary, APP).select(F.col("key").alias("_app_key"), F.col("value").alias("_app_value"))
     )
+
+
+def with_app_names(df: DataFrame, dictionary: DataFrame, apps: DataFrame | None = None) -> DataFrame:
+    """Add ``app_name``: the app dictionary's value for the exact appid, else appid.
+
+    ``apps`` is a prepared app table (see ``TagLookups``); without it one is
+    made from ``dictionary``.
+    """
+    apps = _app_table(dictionary) if apps is None else apps
     joined = df.join(apps, df["appid"] == apps["_app_key"], "left")
     return joined.withColumn("app_name", F.coalesce(F.col("_app_value"), F.col("appid"))).withColumn(
         "from_dictionary", F.col("_app_value").isNotNull()
@@ -150,11 +157,18 @@ def _device_defaults(device: DataFrame) -> dict[str, str | None]:
     return {k: found.get(k) for k in keys}
 
 
-def with_device_codes(df: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``dc_code, dn_code, di_code`` from the device dictionary, with defaults."""
-    device = dictionary_for(dictionary, DEVICE)
-    defaults = _device_defaults(device)
-    small = broadcast_if_small(device)
+def with_device_codes(
+    df: DataFrame, dictionary: DataFrame, prepared: tuple[DataFrame, dict] | None = None
+) -> DataFrame:
+    """Add ``dc_code, dn_code, di_code`` from the device dictionary, with defaults.
+
+    ``prepared`` is a ``(device table, default codes)`` pair from
+    ``TagLookups``; without it both are made from ``dictionary``.
+    """
+    if prepared is None:
+        device = dictionary_for(dictionary, DEVICE)
+        prepared = (broadcast_if_small(device), _device_defaults(device))
+    small, defaults = prepared
     out = df
     sources = [
         ("dc_code", F.col("client").cast("string"), DEFAULT_CLIENT_KEY),
@@ -171,13 +185,43 @@ def with_device_codes(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     return out
 
 
-def prepare_for_tags(store: DataFrame, dictionary: DataFrame, areas: DataFrame | None) -> DataFrame:
+@dataclass(frozen=True)
+class TagLookups:
+    """The lookup tables the generators join, size-checked once for many runs.
+
+    A job that tags several batches (one per day, say) builds this once, so
+    the dictionaries are parsed, measured and their default codes fetched a
+    single time.
+    """
+
+    dictionary: DataFrame
+    apps: DataFrame
+    device: tuple[DataFrame, dict]
+    areas: DataFrame | None
+
+    @staticmethod
+    def build(dictionary: DataFrame, areas: DataFrame | None) -> "TagLookups":
+        from audience_engine.operators.areas import area_table
+
+        device = dictionary_for(dictionary, DEVICE)
+        return TagLookups(
+            dictionary,
+            _app_table(dictionary),
+            (broadcast_if_small(device), _device_defaults(device)),
+            None if areas is None else area_table(areas),
+        )
+
+
+def prepare_for_tags(
+    store: DataFrame, dictionary: DataFrame, areas: DataFrame | None, lookups: TagLookups | None = None
+) -> DataFrame:
     """Store rows with the lookup columns the generators need."""
-    from audience_engine.operators.areas import attach_areas
+    from audience_engine.operators.areas import attach_area_table
 
-    rows = attach_areas(store, areas)
-    rows = with_app_names(rows, dictionary)
-    return with_device_codes(rows, dictionary)
+    lookups = TagLookups.build(dictionary, areas) if lookups is None else lookups
+    rows = attach_area_table(store, lookups.areas)
+    rows = with_app_names(rows, lookups.dictionary, lookups.apps)
+    return with_device_codes(rows, lookups.dictionary, lookups.device)
 
 
 def family_tags(prepared: DataFrame, rule: TagRule) -> DataFrame:

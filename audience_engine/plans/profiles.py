@@ -77,9 +77,10 @@ def weighted_record_tags(
     areas: DataFrame | None,
     decay: float = DECAY,
     extra_rules=(),
+    lookups: tag_ops.TagLookups | None = None,
 ) -> DataFrame:
     """``(record, tag, weight)``: unit tags of log rows, decayed tags of profiles."""
-    prepared = tag_ops.prepare_for_tags(store, dictionary, areas)
+    prepared = tag_ops.prepare_for_tags(store, dictionary, areas, lookups)
     tags = tag_ops.record_tags(prepared, extra=list(extra_rules)).select(
         F.col("uuid").alias("record"), "tag", "weight"
     )
@@ -96,10 +97,11 @@ def build_profiles(
     areas: DataFrame | None,
     decay: float = DECAY,
     extra_rules=(),
+    lookups: tag_ops.TagLookups | None = None,
 ) -> DataFrame:
     """``(main_id, ids, tags)``, one row per linked user."""
     graph = build_graph(store, history)
-    tags = weighted_record_tags(store, history, dictionary, areas, decay, extra_rules)
+    tags = weighted_record_tags(store, history, dictionary, areas, decay, extra_rules, lookups)
     merged = prof.merge_tags(tags, graph.record_labels)
     return prof.build_profiles(graph.record_labels, graph.id_labels, merged)
 
