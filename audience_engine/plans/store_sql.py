@@ -1,4 +1,4 @@
-"""DuckDB SQL building blocks shared by the reference statements of the jobs.
+"""DuckDB SQL building blocks shared by the statements that state what the jobs return.
 
 The store rows (the ad log deduplicated by ``uuid`` and enriched with the
 looked-up location and geohash) are spelled out once as common table

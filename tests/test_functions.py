@@ -28,7 +28,7 @@ def _python_geohash(lat, lon, precision=8):
     return out
 
 
-def test_geohash_reference_point_and_edges(spark):
+def test_geohash_known_point_and_edges(spark):
     df = spark.createDataFrame(
         [(31.863907, 117.28079), (90.0, 180.0), (-90.0, -180.0), (0.0, 0.0), (None, 1.0)],
         "lat float, lon float",
