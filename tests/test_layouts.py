@@ -65,3 +65,18 @@ def test_default_vertices_and_triplets(spark):
     assert sorted(tuple(r) for r in full.collect()) == [(1, "a", 30), (2, "b", 40), (3, "c", 50), (4, "unknown", 0)]
     trip = {(r["src"], r["dst"]): (r["src_name"], r["rel"], r["dst_name"]) for r in idg.triplets(full, edges).collect()}
     assert trip == {(1, 2): ("a", "friend", "b"), (2, 3): ("b", "colleague", "c"), (3, 4): ("c", "friend", "unknown")}
+
+
+def test_republishing_a_day_replaces_only_that_day(spark, scratch):
+    import datetime as dt
+
+    from audience_engine.sources import keyed
+
+    path = f"{scratch}/report"
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    schema = "report_date date, k string, n long"
+    keyed.publish(spark, spark.createDataFrame([(d1, "a", 1), (d2, "b", 2)], schema), path, ["report_date"])
+    again = keyed.publish(spark, spark.createDataFrame([(d1, "c", 3)], schema), path, ["report_date"])
+    assert sorted(tuple(r) for r in again.collect()) == [(d1, "c", 3), (d2, "b", 2)]
+    keyed.clear_partition(again, path, "report_date", d1.isoformat())
+    assert [tuple(r) for r in spark.read.schema(schema).parquet(path).select("report_date", "k", "n").collect()] == [(d2, "b", 2)]
