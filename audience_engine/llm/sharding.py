@@ -21,25 +21,24 @@ from audience_engine.llm.storage import numbered, stored
 
 SHARDS = 24
 ROW_BYTES = 8
-DIMENSIONS = ("by_bytes", "by_lines", "by_words")
+DIMENSIONS = ("bytes", "lines", "words")
 # Intervals per node and pass; at most this many rows per node reach the driver.
 INTERVALS = 4096
 # A metadata value takes the upper bits of a coordinate, a hash of the text the lower ones.
 HASH_BITS = 30
 
 
-@dataclass(frozen=True)
-class Split:
-    """Rows of ``node`` beyond ``cut`` along ``dimension`` go to the second half."""
+@dataclass
+class Level:
+    """One level of splits, by node: rows beyond ``cut`` along ``dimension`` go on to node ``second``."""
 
-    node: int
-    dimension: str
-    cut: int
-    second: int
+    dimension: list[int]
+    cut: list[int]
+    second: list[int]
 
 
 def measured(documents: DataFrame) -> DataFrame:
-    """``doc_id, size, text_crc32`` and the coordinates of each document."""
+    """``doc_id, size, text_crc32`` and the ``coordinates`` of each document, one for each of DIMENSIONS."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     mixed = F.shiftrightunsigned(F.xxhash64(text), 64 - HASH_BITS)
 
@@ -50,86 +49,114 @@ def measured(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"),
         (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        coordinate(F.octet_length(text)).alias("by_bytes"),
-        coordinate(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).alias("by_lines"),
-        coordinate(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))).alias("by_words"),
+        F.array(
+            coordinate(F.octet_length(text)),
+            coordinate(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))),
+            coordinate(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))),
+        ).alias("coordinates"),
     )
 
 
-def _placed(rows: DataFrame, levels: list[list[Split]]) -> DataFrame:
-    """``rows`` with the ``node`` that each has reached."""
-    rows = rows.withColumn("node", F.lit(0))
-    for level in levels:
-        node = F.col("node")
-        for split in level:
-            beyond = (F.col("node") == split.node) & (F.col(split.dimension) > split.cut)
-            node = F.when(beyond, split.second).otherwise(node)
-        rows = rows.withColumn("node", node)
-    return rows
+def _longs(values: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
 
-def _medians(rows: DataFrame, wanted: dict[int, tuple[str, int, int, float]]) -> dict[int, int]:
+def _placed(rows: DataFrame, levels: list[Level]) -> DataFrame:
+    """``rows`` with the ``node`` that each has reached.
+
+    The tree is data that one expression walks through, so its size does not
+    matter to the query plan.
+    """
+    if not levels:
+        return rows.withColumn("node", F.lit(0).cast("long"))
+    tree = F.array(
+        *(
+            F.struct(_longs(x.dimension).alias("dimension"), _longs(x.cut).alias("cut"), _longs(x.second).alias("second"))
+            for x in levels
+        )
+    )
+
+    def step(node: Column, level: Column) -> Column:
+        at = node.cast("int")
+        value = F.get("coordinates", F.get(level["dimension"], at).cast("int"))
+        return F.when(value > F.get(level["cut"], at), F.get(level["second"], at)).otherwise(node)
+
+    return rows.withColumn("node", F.aggregate(tree, F.lit(0).cast("long"), step))
+
+
+def _medians(rows: DataFrame, wanted: dict[int, tuple[int, int, int, float]]) -> dict[int, int]:
     """For each node the coordinate up to which its rows weigh nearest to a target.
 
     ``wanted`` gives dimension, lowest and highest coordinate and target.
     """
-    place, before, found = {n: (low, high) for n, (_, low, high, _) in wanted.items()}, dict.fromkeys(wanted, 0), {}
+    place = {node: (low, high) for node, (_, low, high, _) in wanted.items()}
+    before, found = dict.fromkeys(wanted, 0), {}
+    nodes = range(max(wanted) + 1)
     while place:
-        interval = F.lit(None).cast("long")
-        for node, (low, high) in place.items():
-            at, step = F.col(wanted[node][0]), max(1, -(-(high - low + 1) // INTERVALS))
-            inside = (F.col("node") == node) & at.between(low, high)
-            interval = F.when(inside, F.floor((at - low) / step).cast("long")).otherwise(interval)
-        sums: dict[int, list] = {n: [] for n in place}
-        for row in (
-            rows.withColumn("interval", interval).where("interval is not null")
-            .groupBy("node", "interval").agg(F.sum("size").alias("size")).orderBy("node", "interval").collect()
-        ):
-            sums[row["node"]].append((row["interval"], row["size"]))
-        for node, (low, high) in list(place.items()):
-            step, target = max(1, -(-(high - low + 1) // INTERVALS)), wanted[node][3]
-            for interval_at, size in sums[node]:
-                if before[node] + size >= target:
+        # By node; a node without a search has an empty range.
+        lows, highs = (_longs([place.get(node, (1, 0))[end] for node in nodes]) for end in (0, 1))
+        dimensions = _longs([wanted[node][0] if node in place else 0 for node in nodes])
+        node = F.col("node").cast("int")
+        low, high = F.get(lows, node), F.get(highs, node)
+        summed = (
+            rows.select("node", "size", F.get("coordinates", F.get(dimensions, node).cast("int")).alias("at"))
+            .select("*", low.alias("from"), high.alias("to"), F.floor((high - low) / INTERVALS + 1).alias("step"))
+            .where("at between from and to")
+            .groupBy("node", F.floor((F.col("at") - F.col("from")) / F.col("step")).alias("interval"))
+            .agg(F.sum("size").alias("size"), F.min("at").alias("low"), F.max("at").alias("high"))
+        )
+        sums: dict[int, list] = {node: [] for node in place}
+        for row in sorted(summed.collect()):
+            sums[row["node"]].append(row)
+        for node in list(place):
+            target = wanted[node][3]
+            for row in sums[node]:
+                if before[node] + row["size"] >= target:
                     break
-                before[node] += size
-            start = low + interval_at * step
-            if step == 1:
-                nearer = before[node] + size - target <= target - before[node]
-                found[node] = start if nearer else start - 1
+                before[node] += row["size"]
+            if row["low"] == row["high"]:
+                nearer = before[node] + row["size"] - target <= target - before[node]
+                found[node] = row["low"] if nearer else row["low"] - 1
                 del place[node]
             else:
-                place[node] = (start, min(high, start + step - 1))
+                place[node] = (row["low"], row["high"])
     return found
 
 
-def split_tree(rows: DataFrame, shards: int = SHARDS) -> tuple[list[list[Split]], dict[int, int]]:
+def split_tree(rows: DataFrame, shards: int = SHARDS) -> tuple[list[Level], dict[int, int]]:
     """The tree's splits, level by level, and the shard of each leaf.
 
     A node for k shards is split where the weights are as k // 2 to the rest.
     """
-    levels: list[list[Split]] = []
+    levels: list[Level] = []
     share = {0: shards}
-    whole: dict[str, int] = {}
+    whole: list[int] = []
     while any(count > 1 for count in share.values()):
         placed = _placed(rows, levels)
-        ends = [f(d).alias(f"{f.__name__}_{d}") for d in DIMENSIONS for f in (F.min, F.max)]
+        every = range(len(DIMENSIONS))
+        low, high = (
+            F.array(*(end(F.get("coordinates", F.lit(d))) for d in every)) for end in (F.min, F.max)
+        )
         wanted = {}
-        for row in placed.groupBy("node").agg(F.sum("size").alias("size"), *ends).collect():
-            width = {d: (row[f"max_{d}"] >> HASH_BITS) - (row[f"min_{d}"] >> HASH_BITS) for d in DIMENSIONS}
-            whole = whole or {d: max(1, w) for d, w in width.items()}
+        for row in placed.groupBy("node").agg(F.sum("size").alias("size"), low.alias("low"), high.alias("high")).collect():
+            width = [(row["high"][d] >> HASH_BITS) - (row["low"][d] >> HASH_BITS) for d in every]
+            whole = whole or [max(1, w) for w in width]
             count = share[row["node"]]
             if count > 1:
-                widest = max(DIMENSIONS, key=lambda d: width[d] / whole[d])
+                widest = max(every, key=lambda d: width[d] / whole[d])
                 target = row["size"] * (count // 2) / count
-                wanted[row["node"]] = (widest, row[f"min_{widest}"], row[f"max_{widest}"], target)
+                wanted[row["node"]] = (widest, row["low"][widest], row["high"][widest], target)
         if not wanted:
             break  # only nodes without rows are left
         share |= dict.fromkeys(share.keys() - wanted.keys(), 1)
         cuts = _medians(placed, wanted)
-        levels.append([])
+        nodes = len(share)
+        # Nodes that stay whole lead to themselves.
+        levels.append(Level([0] * nodes, [0] * nodes, list(range(nodes))))
         for node, cut in cuts.items():
             second = len(share)
-            levels[-1].append(Split(node, wanted[node][0], cut, second))
+            for column, value in zip(vars(levels[-1]).values(), (wanted[node][0], cut, second), strict=True):
+                column[node] = value
             share[node], share[second] = share[node] // 2, share[node] - share[node] // 2
     return levels, {node: shard for shard, node in enumerate(share)}
 
@@ -144,9 +171,7 @@ def shard(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """
     rows = stored(measured(documents), "measured")
     levels, leaf = split_tree(rows, shards)
-    shard_of = F.lit(0)
-    for node, number in leaf.items():
-        shard_of = F.when(F.col("node") == node, number).otherwise(shard_of)
+    shard_of = F.get(_longs([leaf[node] for node in sorted(leaf)]), F.col("node").cast("int"))
     placed = stored(
         _placed(rows, levels).select("doc_id", "size", "text_crc32", shard_of.cast("int").alias("shard")),
         "sharded",

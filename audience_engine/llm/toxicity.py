@@ -68,7 +68,7 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     strong = (
         counts.where(a >= LEAST_DOCUMENTS)
         .select("term", odds.alias("odds"), surprise.alias("surprise"))
-        .where((F.col("odds") >= LEAST_LOG_ODDS) & (F.col("surprise") >= 2 * math.log(toxic + clean)))
+        .where((F.col("odds") >= LEAST_LOG_ODDS) & (F.col("surprise") >= 2 * math.log(100 * (toxic + clean))))
     )
     return {r["term"]: r["odds"] for r in strong.orderBy(F.desc("surprise"), "term").limit(LEARNT_TERMS).collect()}
 
