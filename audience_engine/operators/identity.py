@@ -5,18 +5,23 @@ identifier being an exact ``(name, value)`` pair. Each record has an edge to
 each identifier it carries; records sharing an identifier belong to one user.
 
 Components are found without collecting any group: identifiers get numeric
-node ids, each record links its identifiers to the smallest of them, and the
-identifier graph is solved with alternating large-star and small-star rounds
-(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
-each round a pair of aggregations and joins over edge DataFrames, checkpointed
-to cut lineage. The rounds stop once every component is a star around its
-smallest node, checked in one job per round; reaching
-the round limit first is an error, never a partial answer. A component's
-label is the smallest record id in it.
+node ids, each record links its identifiers to the smallest of them, and every
+task replaces its own share of these edges by stars. What is left is merged by
+one task if it is few edges. Otherwise alternating large-star and small-star
+rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC
+2014) go on over all edges until every component is a star around its smallest
+node. Each round is checkpointed to cut lineage. A component's label is the
+smallest record id in it.
+
+Where an aggregate is joined back to the rows it came from, it is checkpointed
+first: the join then has a shuffle of its own on either side, and adaptive
+execution can split a key that a third of the rows share.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,9 @@ HISTORY_SOURCE = "history"
 RECORD_KIND = "record"
 ID_KIND = "id"
 
+# Edges that one task may merge alone.
+EDGES_PER_TASK = 500_000
+
 
 def store_record_ids(store: DataFrame, id_columns: list[str] = ID_COLUMNS) -> DataFrame:
     """``(uuid, name, value)`` for each non-blank id column of each store row."""
@@ -76,7 +84,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.min("v").alias("mv"))
+    smallest = _checkpointed(both.groupBy("u").agg(F.min("v").alias("mv")))
     joined = both.join(smallest, "u")
     return (
         joined.where(F.col("v") > F.col("u"))
@@ -89,7 +97,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).distinct()
-    smallest = oriented.groupBy("hi").agg(F.min("lo").alias("m"))
+    smallest = _checkpointed(oriented.groupBy("hi").agg(F.min("lo").alias("m")))
     joined = oriented.join(smallest, "hi")
     moved = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("src"), F.col("m").alias("dst"))
     own = smallest.select(F.col("hi").alias("src"), F.col("m").alias("dst"))
@@ -111,25 +119,59 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return per_node.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("into") > 0))).isEmpty()
 
 
-def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _stars(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges from every node to the smallest of its component, for the edges given."""
+    nodes, ends = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    one, other = ends[: len(src)], ends[len(src) :]
+    root = np.arange(len(nodes))
+    while True:
+        low, high = np.minimum(root[one], root[other]), np.maximum(root[one], root[other])
+        if (low == high).all():
+            break
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    leaf = root != np.arange(len(nodes))
+    return nodes[leaf], nodes[root[leaf]]
+
+
+def _merge_in_tasks(edges: DataFrame) -> DataFrame:
+    """``edges`` with those of each task replaced by stars, ``EDGES_PER_TASK`` at a time."""
+
+    def run(batches):
+        held, count = [], 0
+
+        def merged():
+            src, dst = _stars(*(np.concatenate(ends) for ends in zip(*held, strict=True)))
+            return pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+
+        for batch in batches:
+            held.append([batch.column(end).to_numpy() for end in ("src", "dst")])
+            count += batch.num_rows
+            if count >= EDGES_PER_TASK:
+                yield merged()
+                held, count = [], 0
+        if count:
+            yield merged()
+
+    return edges.select("src", "dst").mapInArrow(run, "src long, dst long")
+
+
+def star_components(edges: DataFrame) -> DataFrame:
     """``(src, dst)`` where dst is the smallest node of src's component.
 
-    ``edges`` are undirected ``(src, dst)`` long pairs without self-loops.
-    Nodes that are the smallest of their component do not appear as ``src``.
+    ``edges`` are undirected ``(src, dst)`` long pairs. Nodes that are the
+    smallest of their component do not appear as ``src``.
     """
-    current = _checkpointed(
-        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    for _ in range(max_rounds):
+    current = _checkpointed(_merge_in_tasks(edges))
+    while current.count() >= EDGES_PER_TASK:
         if _is_star_forest(current):
             return current
-        current = _checkpointed(_small_star(_large_star(current)))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _checkpointed(_merge_in_tasks(_small_star(_large_star(current))))
+    return _checkpointed(_merge_in_tasks(current.coalesce(1)))
 
 
-def components(records: DataFrame, edges: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame]:
+def components(records: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Component labels: ``(record, component)`` and ``(name, value, component)``.
 
     Every record appears once; a record without identifiers is its own
@@ -142,20 +184,20 @@ def components(records: DataFrame, edges: DataFrame, max_rounds: int = 64) -> tu
     rec_nodes = edges.join(ids, ["name", "value"]).select("record", "node")
     # A record's smallest identifier, aggregated map-side: a stored profile
     # may carry a huge number of identifiers, which must not meet in one task.
-    rec_anchor = rec_nodes.groupBy("record").agg(F.min("node").alias("m"))
+    rec_anchor = _checkpointed(rec_nodes.groupBy("record").agg(F.min("node").alias("m")))
     star = (
         rec_nodes.join(rec_anchor, "record")
         .where(F.col("node") != F.col("m"))
         .select(F.col("node").alias("src"), F.col("m").alias("dst"))
     )
-    roots = star_components(star, max_rounds).select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    roots = star_components(star).select(F.col("src").alias("node"), F.col("dst").alias("root"))
 
     def root_of(df: DataFrame, col: str) -> DataFrame:
         joined = df.join(roots, df[col] == roots["node"], "left")
         return joined.select(*[df[c] for c in df.columns], F.coalesce(roots["root"], df[col]).alias("root"))
 
     rec_root = root_of(rec_anchor, "m").select("record", "root")
-    labels = rec_root.groupBy("root").agg(F.min("record").alias("component"))
+    labels = _checkpointed(rec_root.groupBy("root").agg(F.min("record").alias("component")))
     rec_component = rec_root.join(labels, "root").select("record", "component")
     all_records = records.select("record").distinct()
     record_labels = _checkpointed(

@@ -25,11 +25,9 @@ def _row_bytes(df: DataFrame):
 def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows and ``max_bytes`` of data.
 
-    One job counts at most ``max_rows + 1`` rows and sums their sizes, so the
-    check stays cheap on a large input.
+    Every task sends one partial count and sum, whatever the input's size.
     """
-    head = df.limit(max_rows + 1)
-    rows, size = head.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(head)), F.lit(0))).first()
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0))).first()
     return rows <= max_rows and size <= max_bytes
 
 

@@ -39,20 +39,33 @@ def run_components(spark, records, edges):
 
 
 def test_hand_checked_graph(spark):
-    # Five records sharing some device ids; made up for the test.
-    rows = {
-        "M001": {"imei": "IM001", "mac": "MA001", "openudid": "OU001", "idfa": "ID001"},
-        "M002": {"mac": "MA002", "openudid": "OU001"},
-        "M003": {"imei": "IM003", "idfa": "ID001", "androidid": "AN003"},
-        "M004": {"imei": "IM004", "mac": "MA004", "openudid": "OU004"},
-        "M005": {"idfa": "ID005", "androidid": "AN005"},
-    }
-    edges = [(r, n, v) for r, ids in rows.items() for n, v in ids.items()]
-    assert len(edges) == 14
-    got_rec, got_ids = run_components(spark, list(rows), edges)
-    assert got_rec == {"M001": "M001", "M002": "M001", "M003": "M001", "M004": "M004", "M005": "M005"}
-    assert len(got_ids) == 12
-    assert sum(1 for c in got_ids.values() if c == "M001") == 7
+    # Made up for the test: a phone and a tablet tied by a browser, a pair tied
+    # by two ids at once, and a record alone.
+    edges = [
+        ("phone", "imei", "10"), ("phone", "openudid", "b7"),
+        ("browser", "openudid", "b7"), ("browser", "idfa", "f3"),
+        ("tablet", "idfa", "f3"),
+        ("left", "mac", "c1"), ("left", "imei", "20"), ("right", "mac", "c1"), ("right", "imei", "20"),
+        ("alone", "imei", "30"),
+    ]
+    got_rec, got_ids = run_components(spark, ["phone", "tablet", "browser", "left", "right", "alone"], edges)
+    assert got_rec == {
+        "phone": "browser", "tablet": "browser", "browser": "browser", "left": "left", "right": "left", "alone": "alone",
+    }
+    assert got_ids == {
+        ("imei", "10"): "browser", ("openudid", "b7"): "browser", ("idfa", "f3"): "browser",
+        ("mac", "c1"): "left", ("imei", "20"): "left", ("imei", "30"): "alone",
+    }
+
+
+def test_rounds_over_many_tasks_match_union_find(spark, monkeypatch):
+    # With a bound of no edges, no task may merge what is left alone.
+    monkeypatch.setattr(idg, "EDGES_PER_TASK", 0)
+    chain = [(i, i + 1) for i in range(60)]
+    hub = [(100, 100 + i) for i in range(1, 40)]
+    df = spark.createDataFrame(chain + hub, "src long, dst long").repartition(7)
+    got = {r["src"]: r["dst"] for r in idg.star_components(df).collect()}
+    assert got == {i: 0 for i in range(1, 61)} | {100 + i: 100 for i in range(1, 40)}
 
 
 def test_long_chain_and_cycle(spark):
