@@ -19,7 +19,7 @@ import tiktoken
 # How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct matches that each of a worker's two generations of the cache keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 # Characters split at a time, which bounds the lists of matches in memory.
 CHARS_AT_A_TIME = 1_000_000
 
@@ -101,7 +101,7 @@ class TokenBytes(dict):
     once it holds ``cached`` matches.
     """
 
-    def __init__(self, ranks: bytes, cached: int = 2 * CACHED_WORDS):
+    def __init__(self, ranks: bytes, cached: int = 5 * CACHED_WORDS):
         super().__init__()
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks), special_tokens={}

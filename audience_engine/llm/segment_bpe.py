@@ -23,6 +23,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from audience_engine.llm.pretokens import WordEncoder, read_ranks
 
 NEVER = np.int64(2**62)
+# Rows converted at a time, which bounds what a worker holds besides its input.
+ROWS_AT_A_TIME = 500
 # Tree leaves held at a time by one group of matches.
 LEAVES_AT_A_TIME = 1 << 18
 
@@ -149,7 +151,7 @@ def _with_binary(df: DataFrame, source: str, name: str, ranks_path: str, convert
 
     def run(batches):
         codec = _codec(ranks.value)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_A_TIME) for b in batches for at in range(0, b.num_rows, ROWS_AT_A_TIME)):
             made = pa.array(convert(codec, batch.column(source).to_pylist()), pa.binary())
             columns = [batch.column(field.name) for field in kept]
             yield pa.RecordBatch.from_arrays([*columns, made], [*(field.name for field in kept), name])
