@@ -49,35 +49,35 @@ def cell_centroids(store: DataFrame, box: BoundingBox = MAINLAND) -> DataFrame:
     )
 
 
+# District names of a geocoder answer in the column or argument `response`, which
+# must be one JSON object and nothing else: as the only element of an array.
+DISTRICTS_SQL = """
+CASE
+  WHEN response RLIKE '^\\\\s*\\\\{'
+   AND variant_get(try_parse_json(concat('[', response, ']')), '$[1]') IS NULL
+   AND schema_of_variant(variant_get(try_parse_json(concat('[', response, ']')), '$[0].status')) = 'STRING'
+   AND try_variant_get(try_parse_json(concat('[', response, ']')), '$[0].status', 'string') = '1'
+  THEN coalesce(array_join(filter(transform(
+         try_variant_get(try_parse_json(concat('[', response, ']')),
+                         '$[0].regeocode.addressComponent.businessAreas', 'array<variant>'),
+         e -> CASE WHEN schema_of_variant(variant_get(e, '$.name')) = 'STRING'
+                   THEN try_variant_get(e, '$.name', 'string') END),
+       n -> n IS NOT NULL), ':'), '')
+END
+"""
+
+
 def districts_from_responses(geo_responses: DataFrame) -> DataFrame:
     """``(geo_hash, area)`` from reverse-geocoder answers, one row per cell.
 
     A valid answer with status ``"1"`` gives the names of its
     ``regeocode.addressComponent.businessAreas`` objects in order, joined by
     ``:``; non-objects and objects without a string name are skipped, and a
-    missing list gives ``''``. Invalid JSON or another status gives null.
+    missing list gives ``''``. Anything but a single JSON object, or another
+    status, gives null.
     """
     one = geo_responses.groupBy("geo_hash").agg(F.max("response").alias("response"))
-    parsed = one.select("geo_hash", F.expr("try_parse_json(response)").alias("_v"), "response")
-    complete = F.col("response").rlike(r"^\s*\{[\s\S]*\}\s*$")
-    status_ok = (
-        F.expr("schema_of_variant(variant_get(_v, '$.status'))") == "STRING"
-    ) & (F.expr("try_variant_get(_v, '$.status', 'string')") == "1")
-    names = F.expr(
-        """
-        filter(
-          transform(
-            try_variant_get(_v, '$.regeocode.addressComponent.businessAreas', 'array<variant>'),
-            e -> CASE WHEN schema_of_variant(variant_get(e, '$.name')) = 'STRING'
-                      THEN try_variant_get(e, '$.name', 'string') END),
-          n -> n IS NOT NULL)
-        """
-    )
-    area = F.when(
-        F.col("_v").isNotNull() & complete & status_ok,
-        F.coalesce(F.array_join(names, ":"), F.lit("")),
-    )
-    return parsed.select("geo_hash", area.alias("area"))
+    return one.select("geo_hash", F.expr(DISTRICTS_SQL).alias("area"))
 
 
 def known_areas(areas: DataFrame) -> DataFrame:

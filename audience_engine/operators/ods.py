@@ -24,6 +24,16 @@ LOCATION_COLUMNS = REGION_COLUMNS + COORDINATE_COLUMNS
 ID_BASES = ["imei", "mac", "idfa", "openudid", "androidid"]
 ID_COLUMNS = ID_BASES + [b + "md5" for b in ID_BASES] + [b + "sha1" for b in ID_BASES]
 
+# Where a log row stands: its file and its number there. The later place decides
+# between versions of a record that arrived at the same time.
+PLACE = "_place"
+
+
+def with_place(log: DataFrame) -> DataFrame:
+    """A log read from Parquet files with each row's ``PLACE``, as text in reading order."""
+    row = F.lpad(F.col("_metadata.row_index").cast("string"), 15, "0")
+    return log.withColumn(PLACE, F.concat_ws("#", F.col("_metadata.file_path"), row))
+
 
 def latest_per_key(
     df: DataFrame, keys: list[str], order: list[Column], tiebreak_all_columns: bool = True
@@ -41,8 +51,15 @@ def latest_per_key(
 
 
 def dedup_latest(ad_log: DataFrame) -> DataFrame:
-    """The latest received version of every ``uuid``."""
-    return latest_per_key(ad_log, ["uuid"], [F.col("recv_ts").desc()])
+    """The latest received version of every ``uuid``.
+
+    Where rows have a ``PLACE``, it decides between versions tied in time, so
+    every job keeps the same one whatever columns it reads.
+    """
+    newest = F.col("recv_ts").desc()
+    if PLACE in ad_log.columns:
+        return latest_per_key(ad_log, ["uuid"], [newest, F.col(PLACE).desc()], False).drop(PLACE)
+    return latest_per_key(ad_log, ["uuid"], [newest])
 
 
 def enrich_location(

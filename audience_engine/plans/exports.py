@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from audience_engine.functions.text import not_blank
 from audience_engine.operators import profiles as prof
 from audience_engine.operators import tags as tag_ops
+from audience_engine.operators.areas import DISTRICTS_SQL
 from audience_engine.operators.ods import dedup_latest, records_with_ids
+from audience_engine.plans.ingest import read_log
 from audience_engine.plans.profiles import all_profiles
 from audience_engine.plans.tags import load_dictionary
 from audience_engine.session import work_folder
@@ -24,21 +26,7 @@ GENDER_CODE_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION gender_code(gender STRING) RETURNS STRING "
     "RETURN CASE WHEN trim(gender) = '男' THEN 'M' ELSE 'F' END"
 )
-AREA_OF_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION area_of(response STRING) RETURNS STRING RETURN
-CASE
-  WHEN try_parse_json(concat('[', response, ']')) IS NOT NULL
-   AND response RLIKE '^\\\\s*\\\\{'
-   AND schema_of_variant(variant_get(try_parse_json(response), '$.status')) = 'STRING'
-   AND try_variant_get(try_parse_json(response), '$.status', 'string') = '1'
-  THEN coalesce(array_join(filter(transform(
-         try_variant_get(try_parse_json(response), '$.regeocode.addressComponent.businessAreas',
-                         'array<variant>'),
-         e -> CASE WHEN schema_of_variant(variant_get(e, '$.name')) = 'STRING'
-                   THEN try_variant_get(e, '$.name', 'string') END),
-       n -> n IS NOT NULL), ':'), '')
-END
-"""
+AREA_OF_SQL = f"CREATE OR REPLACE TEMPORARY FUNCTION area_of(response STRING) RETURNS STRING RETURN {DISTRICTS_SQL}"
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -53,16 +41,16 @@ def register_sql_functions(spark: SparkSession) -> None:
 def sql_functions(spark: SparkSession, tables: str) -> DataFrame:
     """The SQL functions applied over temporary views of the log and the answers."""
     register_sql_functions(spark)
-    read_table(spark, tables, AD_LOG).createOrReplaceTempView("ad_log")
-    read_table(spark, tables, GEO_RESPONSES).createOrReplaceTempView("geo_responses")
     return spark.sql(
         """
         SELECT 'age_add' AS function, uuid AS key, age AS input, CAST(age_add(age) AS STRING) AS output
-        FROM ad_log
+        FROM {log}
         UNION ALL
         SELECT 'area_of', geo_hash, NULL, area_of(max(response))
-        FROM geo_responses GROUP BY geo_hash
-        """
+        FROM {answers} GROUP BY geo_hash
+        """,
+        log=read_table(spark, tables, AD_LOG),
+        answers=read_table(spark, tables, GEO_RESPONSES),
     )
 
 
@@ -80,7 +68,7 @@ def custom_tag_rule(spark: SparkSession, tables: str) -> DataFrame:
     The stage keeps records that carry an identifier; the user rule is a
     function from rows to an ``array<string>`` tag column, passed as ``extra``.
     """
-    rows = dedup_latest(read_table(spark, tables, AD_LOG)).transform(records_with_ids)
+    rows = dedup_latest(read_log(spark, tables)).transform(records_with_ids)
     prepared = tag_ops.with_app_names(rows, load_dictionary(spark, tables))
     return tag_ops.record_tags(
         prepared, rules={"tag_app": tag_ops.app_tags}, extra=[operating_system_tags]

@@ -11,23 +11,27 @@ from audience_engine.plans.store_sql import ID_COLUMN_NAMES, ip_number_sql, with
 from audience_engine.sources.tables import AD_LOG, IP_LOCATIONS, IP_REGIONS, read_table
 
 
+def read_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The ad log with the place of each row, which settles versions tied in time."""
+    return ods_ops.with_place(read_table(spark, tables, AD_LOG))
+
+
 def load_store(spark: SparkSession, tables: str, columns: list[str] | None = None) -> DataFrame:
     """The store rows (one per ``uuid``, enriched) built from ``tables``.
 
     ``columns`` names the store columns a job needs. Only those, with the
     key and version columns, are read from the log, and the IP lookups run
     only when a location column is among them, so a two-column report never
-    scans the whole row. The latest-version tie-break hashes the columns
-    read, so every use of one column list picks the same rows.
+    scans the whole row.
     """
-    log = read_table(spark, tables, AD_LOG)
+    log = read_log(spark, tables)
     regions = read_table(spark, tables, IP_REGIONS)
     locations = read_table(spark, tables, IP_LOCATIONS)
     if columns is None:
         return ods_ops.ingest_ods(log, regions, locations)
     located = any(c in ods_ops.LOCATION_COLUMNS for c in columns)
     raw = [c for c in columns if c in log.columns and c not in ods_ops.RAW_LOCATION_COLUMNS]
-    keep = list(dict.fromkeys(["uuid", "run_date", "recv_ts", *(["ip"] if located else []), *raw]))
+    keep = list(dict.fromkeys(["uuid", "run_date", "recv_ts", ods_ops.PLACE, *(["ip"] if located else []), *raw]))
     rows = ods_ops.dedup_latest(log.select(*keep))
     return ods_ops.enrich_location(rows, regions, locations, columns=columns) if located else rows
 
@@ -43,7 +47,7 @@ def load_day_store(
     whole store filtered to ``run_date = day`` without deduplicating every
     day (a version tied in time with another day's is kept here).
     """
-    log = read_table(spark, tables, AD_LOG)
+    log = read_log(spark, tables)
     regions = read_table(spark, tables, IP_REGIONS)
     locations = read_table(spark, tables, IP_LOCATIONS)
     day_rows = log.where(F.col("run_date") == F.lit(day))
@@ -52,7 +56,7 @@ def load_day_store(
     else:
         located = any(c in ods_ops.LOCATION_COLUMNS for c in columns)
         raw = [c for c in columns if c in log.columns and c not in ods_ops.RAW_LOCATION_COLUMNS]
-        keep = ["uuid", "run_date", "recv_ts", *(["ip"] if located else []), *raw]
+        keep = ["uuid", "run_date", "recv_ts", ods_ops.PLACE, *(["ip"] if located else []), *raw]
         rows = day_rows.select(*dict.fromkeys(keep))
     latest = ods_ops.dedup_latest(rows)
     others = log.where(F.col("run_date") != F.lit(day)).select(
@@ -91,7 +95,7 @@ def geohash_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def ods_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """The latest received version of every log record."""
-    return ods_ops.dedup_latest(read_table(spark, tables, AD_LOG)).select(
+    return ods_ops.dedup_latest(read_log(spark, tables)).select(
         "uuid", "run_date", "recv_ts", "iswin", "winprice"
     )
 

@@ -16,6 +16,7 @@ import uuid as _uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine.session import checkpointed
 from audience_engine.sources.tables import table_exists
 
 
@@ -70,15 +71,24 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def publish(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    covered: DataFrame | None = None,
+) -> DataFrame:
     """Write ``df`` to ``path`` and return the table as written, columns in order.
 
     With ``partition_by`` only the partitions present in ``df`` are replaced,
-    so re-publishing a day replaces that day alone; without it the whole
-    table is replaced. The explicit schema keeps an empty result readable.
+    so re-publishing a day replaces that day alone. ``covered`` holds the
+    partition values that ``df`` was made for; those without rows in it are
+    emptied. Without ``partition_by`` the whole table is replaced. The explicit schema keeps an empty result readable.
     """
     if partition_by:
         write_partitions(df, path, partition_by)
+        if covered is not None:
+            _clear_missing(df, path, partition_by, covered)
     else:
         write_table(df, path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -95,6 +105,16 @@ def clear_partition(like: DataFrame, path: str, column: str, value: str) -> None
     empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
+def _clear_missing(df: DataFrame, path: str, partition_by: list[str], covered: DataFrame) -> None:
+    """Empty the stored partitions that ``covered`` names and ``df`` has no rows for."""
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by).distinct()
+    emptied = covered.select(*partition_by).distinct().join(df.select(*partition_by), partition_by, "left_anti")
+    for row in emptied.join(stored, partition_by, "left_semi").collect():
+        folders = [f"{column}={row[column]}" for column in partition_by]
+        empty = df.where(F.lit(False)).drop(*partition_by)
+        empty.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *folders]))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace the whole table at ``path``."""
     writer = df.write.mode("overwrite")
@@ -109,11 +129,16 @@ def _delete(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _staged_partition_swap(spark: SparkSession, content: DataFrame, path: str, partition_by: list[str]) -> None:
+def _staged_partition_swap(
+    spark: SparkSession, content: DataFrame, path: str, partition_by: list[str], touched: DataFrame
+) -> None:
+    """Write ``content`` over the ``touched`` partitions, emptying those it has no rows for."""
     staging = f"{path.rstrip('/')}_staging_{_uuid.uuid4().hex[:12]}"
+    touched = checkpointed(touched)
     content.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging).select(*content.columns)
+    staged = spark.read.schema(content.schema).parquet(staging).select(*content.columns)
     write_partitions(staged, path, partition_by)
+    _clear_missing(staged, path, partition_by, touched)
     _delete(spark, staging)
 
 
@@ -140,7 +165,7 @@ def upsert(
     touched = replaced.select(*partition_by).unionByName(batch.select(*partition_by)).distinct()
     kept = table.join(touched, partition_by, "left_semi").join(batch.select(*keys), keys, "left_anti")
     content = kept.select(*columns).unionByName(batch.select(*columns))
-    _staged_partition_swap(spark, content, path, partition_by)
+    _staged_partition_swap(spark, content, path, partition_by, touched)
 
 
 def insert_new(

@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Table ``name`` of ``folder``, or None where there is no such table yet."""
+    return read_table(spark, folder, name) if table_exists(spark, table_path(folder, name)) else None
+
+
 def write_completed(spark: SparkSession, path: str) -> bool:
     """Whether a finished write left its ``_SUCCESS`` marker at ``path``."""
     return table_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

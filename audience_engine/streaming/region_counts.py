@@ -3,7 +3,7 @@
 The log is read as a file stream. Each row is enriched with its region by the
 same broadcast range lookup as the batch store. A stateful operator keyed by
 ``uuid`` remembers which version of each record is counted (the latest
-``recv_ts``, ties broken by a hash of the columns read, as in the batch
+``recv_ts``, ties broken by the row's place in its file, as in the batch
 count); when a newer version arrives it emits ``-1`` for the group of the old
 version and ``+1`` for the new one. A streaming aggregation sums these deltas per
 ``(report_date, province, city)``, so a record counts once however often and
@@ -27,16 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from audience_engine.operators.ip_lookup import lookup_regions
+from audience_engine.operators.ods import PLACE, with_place
 
 # The state function runs in Python workers; ship this module with it so the
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GROUP_COLUMNS = ["report_date", "province", "city"]
-# The log columns the count reads, in the order the batch store reads them;
-# versions tied in time are decided by a hash of these, as in the batch job.
-COUNTED_COLUMNS = ["uuid", "run_date", "recv_ts", "ip"]
-_STATE_SCHEMA = "recv_ts timestamp_ntz, row_hash bigint, report_date date, province string, city string"
+_STATE_SCHEMA = "recv_ts timestamp_ntz, place string, report_date date, province string, city string"
 _DELTA_SCHEMA = "report_date date, province string, city string, delta long"
 
 
@@ -44,19 +42,19 @@ def _versions_to_deltas(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["recv_ts", "row_hash"], ascending=[False, False], kind="mergesort")
+    rows = rows.sort_values(["recv_ts", "place"], ascending=[False, False], kind="mergesort")
     newest = rows.iloc[0]
     out = []
     if state.exists:
-        old_ts, old_hash, old_date, old_prov, old_city = state.get
-        if (pd.Timestamp(old_ts), int(old_hash)) >= (pd.Timestamp(newest["recv_ts"]), int(newest["row_hash"])):
+        old_ts, old_place, old_date, old_prov, old_city = state.get
+        if (pd.Timestamp(old_ts), old_place) >= (pd.Timestamp(newest["recv_ts"]), newest["place"]):
             return
         out.append((old_date, old_prov, old_city, -1))
     out.append((newest["report_date"], newest["province"], newest["city"], 1))
     state.update(
         (
             pd.Timestamp(newest["recv_ts"]).to_pydatetime(),
-            int(newest["row_hash"]),
+            newest["place"],
             newest["report_date"],
             newest["province"],
             newest["city"],
@@ -67,9 +65,8 @@ def _versions_to_deltas(
 
 def region_deltas(log_stream: DataFrame, ip_regions: DataFrame) -> DataFrame:
     """Streaming ``(report_date, province, city, delta)`` rows from raw log rows."""
-    hashed = log_stream.withColumn("row_hash", F.xxhash64(*[F.col(c) for c in COUNTED_COLUMNS]))
     located = lookup_regions(
-        hashed.select("uuid", "recv_ts", "row_hash", F.col("run_date").alias("report_date"), "ip"),
+        with_place(log_stream).select("uuid", "recv_ts", F.col(PLACE).alias("place"), F.col("run_date").alias("report_date"), "ip"),
         "ip",
         ip_regions,
     )
