@@ -121,7 +121,7 @@ class Lexicon(dict):
     ``learnt`` maps whole words, or stems ending in ``*``, to weights.
     """
 
-    def __init__(self, learnt: dict[str, float], cached: int = 500_000):
+    def __init__(self, learnt: dict[str, float], cached: int = 200_000):
         super().__init__()
         self.learnt, self.cached = learnt, cached
         self.stems = sorted({len(term) - 1 for term in learnt if term.endswith("*")})

@@ -43,11 +43,11 @@ def pieces(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def run(batches):
-        encode = token_bytes(ranks.value).encode
+        cache = token_bytes(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text) + end
+                ids = cache.encode(text) + end
                 tokens = len(ids) // ID_BYTES
                 for start in range(0, tokens, length):
                     part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
@@ -56,6 +56,7 @@ def pieces(
                 [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 5,
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
             )
+        cache.clear()  # the worker may next run something else
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
