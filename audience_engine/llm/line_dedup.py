@@ -98,16 +98,17 @@ def repeated_runs(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Dat
     """
     every = stored(windows(documents, window_words), "line-windows")
     # Both tables are stored before they are joined back, so that the joins can
-    # split a passage that very many documents share.
+    # split a passage that very many documents share. They grow with the corpus
+    # and are never broadcast.
     shared = stored(every.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
-    candidates = every.join(shared, "fingerprint", "left_semi")
+    candidates = every.join(shared.hint("merge"), "fingerprint", "left_semi")
     firsts = stored(
         candidates.groupBy("content")
         .agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
         .where("places > 1").select("content", "earliest"),
         "first-places",
     )
-    later = candidates.join(firsts, "content").where(F.struct("doc_id", "first") > F.col("earliest"))
+    later = candidates.join(firsts.hint("merge"), "content").where(F.struct("doc_id", "first") > F.col("earliest"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
@@ -121,11 +122,12 @@ def without_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> D
     """
     runs = stored(repeated_runs(documents, window_words), "repeated-runs")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = documents.select(F.col("doc_id").cast("long"), F.split(text, "\n", -1).alias("lines")).join(runs, "doc_id", "left")
+    lines = documents.select(F.col("doc_id").cast("long"), F.split(text, "\n", -1).alias("lines"))
     removed = F.array_sort(
         F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"]))))
     )
-    marked = lines.withColumn("removed_lines", F.coalesce(removed, F.array().cast("array<int>")))
+    # The runs grow with the corpus, so they are never broadcast.
+    marked = lines.join(runs.hint("merge"), "doc_id", "left").withColumn("removed_lines", F.coalesce(removed, F.array().cast("array<int>")))
     kept = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines"), lambda i: F.get("lines", i)
     )
