@@ -7,15 +7,16 @@ run over all documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from audience_engine.llm.boosted_bins import fit
-from audience_engine.llm.storage import stored
 
 # Labelled rows that the model is fitted to at most.
 TRAINING_ROWS = 20_000
@@ -61,47 +62,55 @@ def measure(text: str) -> list[float]:
     ]
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``features`` of each document."""
+def _features(texts: pa.Array) -> np.ndarray:
+    """One row of ``FEATURES`` per text; a null text counts as empty."""
+    return np.array([measure(text or "") for text in texts.to_pylist()], float).reshape(-1, len(FEATURES))
 
-    def run(batches):
-        for batch in batches:
-            found = np.array([measure(text or "") for text in batch.column(1).to_pylist()], float)
-            lists = pa.FixedSizeListArray.from_arrays(found.ravel(), len(FEATURES)).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "features"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, features array<double>"
-    )
+@F.arrow_udf(returnType=ArrayType(DoubleType()))
+def measured(texts: pa.Array) -> pa.Array:
+    """The features of each text, as an array."""
+    return pa.array(_features(texts).tolist(), pa.list_(pa.float64()))
 
 
-def score_quality(
+def fit_quality(
     documents: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS
-) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` of each document.
+) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that a text is of good quality.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null labels are ignored).
     The model learns from rows for which ``held_out``, a condition on ``doc_id``,
-    is false, at most ``training_rows`` of them in the order of a hash. Empty
-    and null texts are scored by their features, all zero. Without labels every
-    score is one half.
+    is false, at most ``training_rows`` of them in the order of a hash.
     """
-    features = stored(measured(documents), "quality-features")
     chosen = (
         labels.where(F.col("quality").isNotNull() & ~held_out)
         .select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
         .limit(training_rows)
     )
-    known = features.join(chosen, "doc_id").select("features", "quality").toPandas()
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # The limit bounds what is broadcast, so texts need no shuffle.
+    known = texts.join(F.broadcast(chosen), "doc_id").select(measured("text").alias("features"), "quality").toPandas()
     rows = np.array(known["features"].tolist(), float).reshape(-1, len(FEATURES))
     model = fit(rows, known["quality"].to_numpy())
 
-    def run(batches):
-        for batch in batches:
-            values = batch.column(1).flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(values))], ["doc_id", "score"])
+    @F.arrow_udf(returnType="double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(_features(texts)))
+
+    return lambda text: score(text.cast("string"))
+
 
-    return features.mapInArrow(run, "doc_id long, score double").select(
+def score_quality(
+    documents: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` of each document.
+
+    See ``fit_quality`` for the labels. Empty and null texts are scored by their
+    features, all zero. Without labels every score is one half. Other columns
+    are ignored.
+    """
+    score = fit_quality(documents, labels, held_out, training_rows)
+    return documents.select(F.col("doc_id").cast("long"), score(F.col("text")).alias("score")).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

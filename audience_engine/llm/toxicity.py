@@ -8,6 +8,8 @@ texts, found by counting terms with Spark, and how much each kind of clause
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,8 @@ def _sample(documents: DataFrame, labels: DataFrame, held_out: Column, rows: int
         .limit(rows)
     )
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.join(chosen, "doc_id").dropDuplicates(["text", "toxic"])
+    # The limit bounds what is broadcast, so texts need no shuffle.
+    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text", "toxic"])
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
@@ -95,40 +98,61 @@ def fit_kinds(weights: np.ndarray, toxic: np.ndarray, steps: int = 50, shrink: f
     return found
 
 
-def matched(documents: DataFrame, terms: dict[str, float]) -> DataFrame:
-    """``doc_id`` and the array ``weights``: what each kind of clause weighs in a document."""
-    shared = documents.sparkSession.sparkContext.broadcast(terms)
+def clause_weigher(terms: dict[str, float]) -> Callable[[Column], Column]:
+    """From a text column to an array: what each of the grammar's clause kinds weighs in the text."""
 
-    def run(batches):
-        lexicon = Lexicon(shared.value)
-        for batch in batches:
-            found = [clause_weights(text or "", lexicon) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "weights"])
+    @F.arrow_udf(returnType="array<double>")
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lexicon = Lexicon(terms)
+        for texts in batches:
+            found = [clause_weights(text or "", lexicon) for text in texts.to_pylist()]
+            yield pa.array(found, pa.list_(pa.float64()))
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, weights array<double>"
-    )
+    return lambda text: weigh(text.cast("string"))
 
 
-def score_toxicity(
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A fitted score that works on any text column, next to whatever other columns there are."""
+
+    weights: Callable[[Column], Column]
+    coefficients: tuple[float, ...]
+
+    def score(self, weights: Column) -> Column:
+        """How likely a text with these clause weights is toxic."""
+        constant, *slopes = self.coefficients
+        total = F.lit(constant)
+        for kind, slope in enumerate(slopes):
+            total = total + slope * F.log1p(F.get(weights, F.lit(kind)))
+        return 1 / (1 + F.exp(-total))
+
+
+def fit_toxicity(
     documents: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS
-) -> DataFrame:
-    """``doc_id, held_out, score, predicted, weights`` of each document.
+) -> ToxicityModel:
+    """The model for ``labels`` (``doc_id``, and ``toxic``: 0 or 1; null labels are ignored).
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null labels are ignored).
     Learning uses only rows for which ``held_out``, a condition on ``doc_id``,
     is false, at most ``training_rows`` of them in the order of a hash.
-    ``weights`` tells what each of the grammar's clause kinds adds. Empty and
-    null texts match nothing and get the score of a text without insults.
     """
     sample = stored(_sample(documents, labels, held_out, training_rows), "toxicity-sample")
-    weighed = stored(matched(documents, learn_terms(sample)), "clause-weights")
-    known = weighed.join(sample.select("doc_id", "toxic"), "doc_id").select("weights", "toxic").toPandas()
+    weights = clause_weigher(learn_terms(sample))
+    known = sample.select(weights(F.col("text")).alias("weights"), "toxic").toPandas()
     rows = np.array(known["weights"].tolist(), float).reshape(-1, len(KINDS))
-    coefficients = fit_kinds(rows, known["toxic"].to_numpy(float))
-    total = F.lit(float(coefficients[0]))
-    for kind, value in enumerate(coefficients[1:]):
-        total = total + float(value) * F.log1p(F.get("weights", F.lit(kind)))
-    return weighed.withColumn("score", 1 / (1 + F.exp(-total))).select(
+    return ToxicityModel(weights, tuple(fit_kinds(rows, known["toxic"].to_numpy(float)).tolist()))
+
+
+def score_toxicity(
+    documents: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS
+) -> DataFrame:
+    """``doc_id, held_out, score, predicted, weights`` of each document.
+
+    See ``fit_toxicity`` for the labels. ``weights`` tells what each of the
+    grammar's clause kinds adds. Empty and null texts match nothing and get the
+    score of a text without insults. Other columns are ignored.
+    """
+    model = fit_toxicity(documents, labels, held_out, training_rows)
+    weighed = documents.select(F.col("doc_id").cast("long"), model.weights(F.col("text")).alias("weights"))
+    return weighed.withColumn("score", model.score(F.col("weights"))).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "weights"
     )

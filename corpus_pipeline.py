@@ -23,14 +23,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents not predicted to be toxic."""
-    scored = toxicity.score_toxicity(docs, table(spark, folder, "labels"), queries.toxicity_fold())
-    return _only(docs, scored.where("predicted = 0"))
+    model = toxicity.fit_toxicity(docs, table(spark, folder, "labels"), queries.toxicity_fold())
+    return docs.where(model.score(model.weights(F.col("text"))) < 0.5)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents predicted to be of good quality."""
-    scored = quality_model.score_quality(docs, table(spark, folder, "labels"), queries.quality_fold())
-    return _only(docs, scored.where("predicted = 1"))
+    score = quality_model.fit_quality(docs, table(spark, folder, "labels"), queries.quality_fold())
+    return docs.where(score(F.col("text")) >= 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
