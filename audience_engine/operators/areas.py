@@ -9,9 +9,11 @@ up, so each cell is asked once however many rows fall into it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_engine.operators.sizing import broadcast_if_small
@@ -80,6 +82,80 @@ def districts_from_responses(geo_responses: DataFrame) -> DataFrame:
     return one.select("geo_hash", F.expr(DISTRICTS_SQL).alias("area"))
 
 
+def latest_answers(first: DataFrame, later: DataFrame) -> DataFrame:
+    """``(geo_hash, response)``: each cell's latest answer, failed or not; ``later`` wins at equal times."""
+    return (
+        _all_answers(first, later)
+        .groupBy("geo_hash")
+        .agg(F.max(F.struct("requested_at", "round", "response")).alias("last"))
+        .select("geo_hash", "last.response")
+    )
+
+
+def _all_answers(first: DataFrame, later: DataFrame) -> DataFrame:
+    columns = ["geo_hash", "requested_at", "response"]
+    return first.select(*columns, F.lit(0).alias("round")).unionByName(later.select(*columns, F.lit(1).alias("round")))
+
+
+def district_periods(first: DataFrame, later: DataFrame) -> DataFrame:
+    """``(geo_hash, area, valid_from, valid_to, answers)``: how long each cell had the same districts.
+
+    A period starts with the first answer that gives its districts and ends
+    when an answer gives others; the last one is open. Failed answers change
+    nothing, and repeated ones count once. Where a cell has answers in both
+    tables at the same time, that of ``later`` counts.
+    """
+    answers = (
+        _all_answers(first, later)
+        .groupBy("geo_hash", "requested_at")
+        .agg(F.max(F.struct("round", "response"))["response"].alias("response"))
+        .select("geo_hash", "requested_at", F.expr(DISTRICTS_SQL).alias("area"))
+        .where("area is not null")
+    )
+    in_order = Window.partitionBy("geo_hash").orderBy("requested_at")
+    starts = F.coalesce(F.lag("area").over(in_order) != F.col("area"), F.lit(True)).cast("int")
+    periods = (
+        answers.withColumn("starts", starts)
+        .withColumn("period", F.sum("starts").over(in_order))
+        .groupBy("geo_hash", "period")
+        .agg(F.min("area").alias("area"), F.min("requested_at").alias("valid_from"), F.count(F.lit(1)).alias("answers"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("geo_hash").orderBy("period"))
+    return periods.select("geo_hash", "area", "valid_from", following.alias("valid_to"), "answers")
+
+
+# From longitude and latitude to an answer as in `DISTRICTS_SQL`, or None.
+Geocoder = Callable[[float, float], str | None]
+
+
+def ask_geocoder(cells: DataFrame, geocode: Geocoder, askers: int | None = None) -> DataFrame:
+    """``(geo_hash, area)`` for each cell, from the caller's ``geocode``.
+
+    It is asked once per cell, by ``askers`` tasks side by side (by default as
+    many as the cluster has cores). A cell for which it raises an error or
+    returns None has a null area.
+    """
+
+    def answer(longitude: float, latitude: float) -> str | None:
+        try:
+            return geocode(longitude, latitude)
+        except Exception:  # whatever the caller's function raises concerns one cell only
+            return None
+
+    def ask(batches):
+        for batch in batches:
+            places = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+            found = pa.array([answer(*place) for place in places], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["geo_hash", "response"])
+
+    spread = cells.select("geo_hash", "avg_longitude", "avg_latitude").repartition(
+        askers or cells.sparkSession.sparkContext.defaultParallelism, "geo_hash"
+    )
+    return spread.mapInArrow(ask, "geo_hash string, response string").select(
+        "geo_hash", F.expr(DISTRICTS_SQL).alias("area")
+    )
+
+
 def known_areas(areas: DataFrame) -> DataFrame:
     """Stored cells whose lookup succeeded (``''`` included)."""
     return areas.where(F.col("area").isNotNull()).select("geo_hash", "area")

@@ -103,18 +103,19 @@ def documents_json(documents: DataFrame) -> DataFrame:
     return documents.select("main_id", F.to_json(ordered).alias("json"))
 
 
-def profile_cells(profiles: DataFrame) -> DataFrame:
-    """``(row_key, family, qualifier, value)`` cells of each profile."""
-    ids = (
-        profiles.select("main_id", F.explode("ids").alias("e"))
-        .groupBy(F.col("main_id").alias("row_key"), F.col("e.name").alias("qualifier"))
-        .agg(F.min("e.value").alias("value"))
-        .select("row_key", F.lit("ids").alias("family"), "qualifier", "value")
+def cells(id_labels: DataFrame, merged_tags: DataFrame) -> DataFrame:
+    """``(row_key, family, qualifier, value)`` cells of each user.
+
+    A cell of family ``ids`` holds the smallest value of an identifier name, one
+    of family ``tags`` the weight of a tag.
+    """
+    ids = id_labels.groupBy(F.col("component").alias("row_key"), F.col("name").alias("qualifier")).agg(
+        F.min("value").alias("value")
     )
-    tags = profiles.select("main_id", F.explode("tags").alias("e")).select(
-        F.col("main_id").alias("row_key"),
+    tags = merged_tags.select(
+        F.col("component").alias("row_key"),
         F.lit("tags").alias("family"),
-        F.col("e.tag").alias("qualifier"),
-        weight_text(F.col("e.weight")).alias("value"),
+        F.col("tag").alias("qualifier"),
+        weight_text(F.col("weight")).alias("value"),
     )
-    return ids.unionByName(tags)
+    return ids.select("row_key", F.lit("ids").alias("family"), "qualifier", "value").unionByName(tags)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_engine.operators import areas as area_ops
 from audience_engine.plans.ingest import load_store
 from audience_engine.plans.store_sql import with_store
-from audience_engine.sources.tables import BUSINESS_AREAS, GEO_RESPONSES, read_table
+from audience_engine.sources.tables import BUSINESS_AREAS, GEO_RESPONSES, GEO_RESPONSES_LATER, read_table
 
 
 def _located_store(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,9 +47,16 @@ def area_resolve(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def area_full_refresh(spark: SparkSession, tables: str) -> DataFrame:
-    cells = area_ops.cell_centroids(_located_store(spark, tables))
-    resolved = area_ops.resolve_cells(cells, _districts(spark, tables))
-    return cells.select("geo_hash", "avg_longitude", "avg_latitude").join(resolved, "geo_hash")
+    """Every cell of the log with the districts that the geocoder gives for it now."""
+    cells = area_ops.cell_centroids(_located_store(spark, tables)).select("geo_hash", "avg_longitude", "avg_latitude")
+    return cells.join(_districts(spark, tables), "geo_hash", "left")
+
+
+def area_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Which business districts each cell had from when to when, over repeated lookups."""
+    return area_ops.district_periods(
+        read_table(spark, tables, GEO_RESPONSES), read_table(spark, tables, GEO_RESPONSES_LATER)
+    )
 
 
 def area_attach(spark: SparkSession, tables: str) -> DataFrame:

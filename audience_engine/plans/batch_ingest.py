@@ -52,9 +52,7 @@ def ingest_batch(
     enriched = enrich_batch(lines, ip_regions, ip_locations)
     keyed.write_table(enriched, batch_path)
     batch = spark.read.schema(enriched.schema).parquet(batch_path)
-    rejected = json_log.rejected_lines(lines).join(
-        lines.select("file", "line_no", "run_date").distinct(), ["file", "line_no"]
-    )
+    rejected = json_log.rejected_lines(lines, ["run_date"])
     keyed.upsert(spark, quarantine_path, rejected, ["file", "line_no"], ["run_date"])
     keyed.upsert(spark, store_path, batch, STORE_KEYS, STORE_PARTITIONS)
     quarantine = spark.read.schema(rejected.schema).parquet(quarantine_path).select(*rejected.columns)

@@ -110,7 +110,7 @@ def build_profiles(
 PROFILE_STORE_COLUMNS = [*ID_COLUMNS, *tag_ops.TAG_INPUT_COLUMNS]
 
 
-def _inputs(spark: SparkSession, tables: str, columns: list[str] = ID_COLUMNS, reused: bool = False):
+def profile_inputs(spark: SparkSession, tables: str, columns: list[str] = ID_COLUMNS, reused: bool = False):
     """The store rows with ``columns`` and the stored history.
 
     ``reused`` checkpoints the store, for jobs that read it in several
@@ -123,12 +123,21 @@ def _inputs(spark: SparkSession, tables: str, columns: list[str] = ID_COLUMNS, r
 
 
 def _graph(spark: SparkSession, tables: str) -> IdentityGraph:
-    store, history = _inputs(spark, tables, reused=True)
+    store, history = profile_inputs(spark, tables, reused=True)
     return build_graph(store, history)
 
 
+def tagged_graph(spark: SparkSession, tables: str) -> tuple[IdentityGraph, DataFrame]:
+    """The identity graph, and the weighted tags of its records as ``(record, tag, weight)``."""
+    store, history = profile_inputs(spark, tables, PROFILE_STORE_COLUMNS, reused=True)
+    tags = weighted_record_tags(
+        store, history, load_dictionary(spark, tables), read_table(spark, tables, BUSINESS_AREAS)
+    )
+    return build_graph(store, history), tags
+
+
 def all_profiles(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables, PROFILE_STORE_COLUMNS, reused=True)
+    store, history = profile_inputs(spark, tables, PROFILE_STORE_COLUMNS, reused=True)
     return build_profiles(
         store, history, load_dictionary(spark, tables), read_table(spark, tables, BUSINESS_AREAS)
     )
@@ -138,13 +147,13 @@ def all_profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def identity_vertices(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables)
+    store, history = profile_inputs(spark, tables)
     edges = idg.graph_edges(idg.store_record_ids(store), history.ids)
     return idg.vertices(idg.graph_records(store, history.records), edges)
 
 
 def identity_edges(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables)
+    store, history = profile_inputs(spark, tables)
     return idg.graph_edges(idg.store_record_ids(store), history.ids)
 
 
@@ -186,7 +195,7 @@ def identity_graph_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def identity_triplets(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables)
+    store, history = profile_inputs(spark, tables)
     edges = idg.graph_edges(idg.store_record_ids(store), history.ids)
     records = idg.graph_records(store, history.records)
     # Edges are distinct, so each row is one more record carrying the identifier.
@@ -202,17 +211,15 @@ def identity_triplets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """All identifiers of each user."""
     g = _graph(spark, tables)
     return prof.merge_ids(g.id_labels, g.record_labels)
 
 
 def merge_tags(spark: SparkSession, tables: str) -> DataFrame:
-    store, history = _inputs(spark, tables, PROFILE_STORE_COLUMNS, reused=True)
-    g = build_graph(store, history)
-    tags = weighted_record_tags(
-        store, history, load_dictionary(spark, tables), read_table(spark, tables, BUSINESS_AREAS)
-    )
-    return prof.merge_tags(tags, g.record_labels)
+    """Each user's tags, with the weights of all records summed."""
+    graph, tags = tagged_graph(spark, tables)
+    return prof.merge_tags(tags, graph.record_labels)
 
 
 def user_profiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -220,9 +227,9 @@ def user_profiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tag_audience_counts(spark: SparkSession, tables: str) -> DataFrame:
-    rows = all_profiles(spark, tables).select("main_id", F.explode("tags").alias("e"))
-    return rows.groupBy(F.col("e.tag").alias("tag")).agg(
-        F.count(F.lit(1)).alias("profiles"), F.sum("e.weight").alias("total_weight")
+    """How many users carry each tag, and its total weight."""
+    return merge_tags(spark, tables).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("profiles"), F.sum("weight").alias("total_weight")
     ).select("tag", prof.tag_family(F.col("tag")).alias("family"), "profiles", "total_weight")
 
 
@@ -263,7 +270,8 @@ def profile_documents_json(spark: SparkSession, tables: str) -> DataFrame:
 
 def profile_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Profile cells, written as a cell table keyed by row key, family and qualifier."""
-    cells = prof.profile_cells(all_profiles(spark, tables))
+    graph, tags = tagged_graph(spark, tables)
+    cells = prof.cells(graph.id_labels, prof.merge_tags(tags, graph.record_labels))
     return keyed.publish(spark, cells, f"{work_folder(spark, 'profile-cells')}/cells", ["family"])
 
 

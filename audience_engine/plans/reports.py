@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from audience_engine.operators import kpi
 from audience_engine.plans.ingest import load_store
 from audience_engine.plans.store_sql import COUNTERS, MONEY_ROWS_SQL, kpi_report_sql, with_store
-from audience_engine.session import work_folder
+from audience_engine.session import checkpointed, work_folder
 from audience_engine.sources import keyed
 
 
@@ -18,50 +18,61 @@ def _store(spark: SparkSession, tables: str, dims: list[str]) -> DataFrame:
     return load_store(spark, tables, [*dims, *kpi.COUNTER_INPUTS])
 
 
-def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
-    """Write the report's ``report_date`` partitions to a report table; read it back."""
-    return keyed.publish(spark, report, f"{work_folder(spark, 'reports')}/{name}", ["report_date"])
+def _published(spark: SparkSession, name: str, report: DataFrame, store: DataFrame, root: str | None) -> DataFrame:
+    """Replace the partitions of the store's dates in the report table ``root/name``; the report as written.
+
+    A date without rows in the report loses those of an earlier run. Without
+    ``root`` the table starts in a new folder.
+    """
+    if root is None:
+        return keyed.publish(spark, report, f"{work_folder(spark, 'reports')}/{name}", ["report_date"])
+    dates = checkpointed(store.select(F.col("run_date").alias("report_date")).distinct())
+    written = keyed.publish(spark, checkpointed(report), f"{root}/{name}", ["report_date"], covered=dates)
+    return written.join(F.broadcast(dates), "report_date", "left_semi")
 
 
-def _report(spark: SparkSession, tables: str, dims: list[str], name: str) -> DataFrame:
-    return _published(spark, name, kpi.kpi_report(_store(spark, tables, dims), dims))
+def _report(spark: SparkSession, tables: str, dims: list[str], name: str, root: str | None) -> DataFrame:
+    store = _store(spark, tables, dims)
+    return _published(spark, name, kpi.kpi_report(store, dims), store, root)
 
 
-def region_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return _published(spark, "region_counts", kpi.region_counts(load_store(spark, tables, ["province", "city"])))
+def region_counts(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Log records per day, province and city, written to the report table under ``root``."""
+    store = load_store(spark, tables, ["province", "city"])
+    return _published(spark, "region_counts", kpi.region_counts(store), store, root)
 
 
 def kpi_counters(spark: SparkSession, tables: str) -> DataFrame:
     return kpi.kpi_counters(_store(spark, tables, ["province", "city"]), ["province", "city"])
 
 
-def kpi_by_region(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_region"], "kpi_by_region")
+def kpi_by_region(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_region"], "kpi_by_region", root)
 
 
-def kpi_by_app(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_app"], "kpi_by_app")
+def kpi_by_app(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_app"], "kpi_by_app", root)
 
 
-def kpi_by_device(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_device"], "kpi_by_device")
+def kpi_by_device(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_device"], "kpi_by_device", root)
 
 
-def kpi_by_network(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_network"], "kpi_by_network")
+def kpi_by_network(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_network"], "kpi_by_network", root)
 
 
-def kpi_by_isp(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_isp"], "kpi_by_isp")
+def kpi_by_isp(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_isp"], "kpi_by_isp", root)
 
 
-def kpi_by_channel(spark: SparkSession, tables: str) -> DataFrame:
-    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_channel"], "kpi_by_channel")
+def kpi_by_channel(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return _report(spark, tables, kpi.REPORT_DIMENSIONS["kpi_by_channel"], "kpi_by_channel", root)
 
 
-def kpi_by_app_channel(spark: SparkSession, tables: str) -> DataFrame:
+def kpi_by_app_channel(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """A custom report: the same funnel over a caller's dimension list."""
-    return _report(spark, tables, ["appid", "channelid"], "kpi_by_app_channel")
+    return _report(spark, tables, ["appid", "channelid"], "kpi_by_app_channel", root)
 
 
 def top_apps_by_spend(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:

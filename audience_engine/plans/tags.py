@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from audience_engine.functions.text import not_blank
 from audience_engine.operators import tags as tag_ops
+from audience_engine.operators.areas import attach_areas
 from audience_engine.plans.ingest import load_store
 from audience_engine.plans.store_sql import blank_sql, with_store
 from audience_engine.sources.dictionary import parse_dictionary
@@ -37,24 +38,41 @@ def app_names(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _family(rule_name: str):
+def _with_areas(spark: SparkSession, tables: str, rows: DataFrame) -> DataFrame:
+    return attach_areas(rows, read_table(spark, tables, BUSINESS_AREAS))
+
+
+def _with_app_names(spark: SparkSession, tables: str, rows: DataFrame) -> DataFrame:
+    return tag_ops.with_app_names(rows, load_dictionary(spark, tables))
+
+
+def _with_device_codes(spark: SparkSession, tables: str, rows: DataFrame) -> DataFrame:
+    return tag_ops.with_device_codes(rows, load_dictionary(spark, tables))
+
+
+def _family(rule_name: str, columns: list[str], attach=None):
+    """The job of one generator, which reads only ``columns`` and joins only the lookup it needs."""
+
     def job(spark: SparkSession, tables: str) -> DataFrame:
-        return tag_ops.family_tags(prepared_store(spark, tables), tag_ops.STANDARD_RULES[rule_name])
+        rows = load_store(spark, tables, columns)
+        if attach is not None:
+            rows = attach(spark, tables, rows)
+        return tag_ops.family_tags(rows, tag_ops.STANDARD_RULES[rule_name])
 
     job.__name__ = rule_name
     job.__doc__ = f"``(uuid, tag)`` rows of the {rule_name[4:].replace('_', ' ')} generator."
     return job
 
 
-tag_ad_type = _family("tag_ad_type")
-tag_channel = _family("tag_channel")
-tag_keywords = _family("tag_keywords")
-tag_region = _family("tag_region")
-tag_gender = _family("tag_gender")
-tag_age = _family("tag_age")
-tag_area = _family("tag_area")
-tag_app = _family("tag_app")
-tag_device = _family("tag_device")
+tag_ad_type = _family("tag_ad_type", ["adspacetype"])
+tag_channel = _family("tag_channel", ["channelid"])
+tag_keywords = _family("tag_keywords", ["keywords"])
+tag_region = _family("tag_region", ["province", "city"])
+tag_gender = _family("tag_gender", ["sex"])
+tag_age = _family("tag_age", ["age"])
+tag_area = _family("tag_area", ["geoHash"], _with_areas)
+tag_app = _family("tag_app", ["appid"], _with_app_names)
+tag_device = _family("tag_device", ["client", "networkmannername", "ispname"], _with_device_codes)
 
 
 def record_tags(spark: SparkSession, tables: str) -> DataFrame:

@@ -116,10 +116,10 @@ def scan_lines(lines: DataFrame, keep: list[str] = ("file", "line_no")) -> DataF
     return objects.select(*keep, *[_field(n, t) for n, t in LOG_FIELDS])
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """``(file, line_no, line, reason)`` for every line that cannot be ingested."""
+def rejected_lines(lines: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """``(file, line_no, line, reason)``, and the columns ``keep``, for every line that cannot be ingested."""
     return classify_lines(lines).where(F.col("reason").isNotNull()).select(
-        "file", "line_no", "line", "reason"
+        "file", "line_no", "line", "reason", *keep
     )
 
 

@@ -123,6 +123,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions under ``path``, ascending."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return sorted(int(status.getPath().getParent().getName().removeprefix("version=")) for status in found or [])
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table written by ``write_version``, or None."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/version={versions[-1]}") if versions else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the table's next version and read it back.
+
+    Earlier versions stay, so ``df`` may read them, and a write that is cut
+    short leaves the table as it was.
+    """
+    target = f"{path.rstrip('/')}/version={max(_versions(spark, path), default=0) + 1}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -10,6 +10,7 @@ IP_REGIONS = "ip_regions"
 IP_LOCATIONS = "ip_locations"
 DICTIONARY_LINES = "dictionary_lines"
 GEO_RESPONSES = "geo_responses"
+GEO_RESPONSES_LATER = "geo_responses_later"
 BUSINESS_AREAS = "business_areas"
 PROFILE_HISTORY = "profile_history"
 
