@@ -1,139 +1,241 @@
-"""Deleting passages that repeat across documents, by winnowing line hashes.
+"""Deleting passages that repeat across documents, by winnowing word hashes.
 
-A window is the shortest run of lines, from or up to some line, that has at
-least ``window_words`` words. The smallest line hash of each window is its
-fingerprint. Equal passages have equal windows and so equal fingerprints:
-every repeated run of whole lines with that many words is found, whether it
-is one long line or many short ones.
+A passage is any run of at least ``window_words`` words; it may begin and end
+inside a line, and its lines may be broken elsewhere than in its copies.
 
-Fingerprints found at one place only end the matter for most windows. The
-others are joined on all their lines with the place where those lines occur
-first. Windows that match earlier ones overlap, and together they reach as far
-in both directions as the passage repeats. The later run is deleted.
+Short runs of words serve as seeds. Which places of a text become seeds depends
+on the words there alone, and every window of ``window_words`` words has one, so
+equal passages always share a seed. Most seeds occur at one place only and end
+the matter. Around the others each match is extended word by word, in both
+directions and across lines: all windows that hold a shared seed are compared
+as a whole, and those that occur earlier are deleted. Such windows overlap, and
+together they reach exactly as far as the passage repeats.
 
 Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.llm.storage import stored
 
 WINDOW_WORDS = 50
+# Of so many places one is a candidate for a seed.
+SPACING = 6
+THINNINGS = 2
 
+WHITE = " \t\n\x0b\x0c\r"
+SPACE, LETTER = "[\\x20\\x09-\\x0D]", "[^\\x20\\x09-\\x0D]"
 
-WORD = "[^\\x20\\x09-\\x0D]+"
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """The lines that have a word: their numbers, hashes, and for each word the place of its line in these lists."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    with_words = F.filter(
-        F.transform(
-            F.split(text, "\n", -1),
-            lambda line, i: F.struct(
-                i.alias("number"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")
-            ),
-        ),
-        lambda line: line["words"] > 0,
-    )
-    return documents.select(F.col("doc_id").cast("long"), with_words.alias("lines")).select(
-        "doc_id",
-        F.col("lines.number").alias("numbers"),
-        F.col("lines.hash").alias("hashes"),
-        F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, line["words"]))).alias("line_of"),
-    )
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value made once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def windows(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, first, last, fingerprint, content`` of each window of each document.
 
-    ``first`` and ``last`` are line numbers from 0; lines without words do not
-    matter. ``content`` identifies the window's lines: a hash over all of them,
-    its number of words, and the hash of its first line.
-    """
-    size = F.size("line_of")
-    long_enough = _lines(documents).where(size >= window_words)
-    # The words before each line, and at the end those of the whole text.
-    starts = F.filter(
-        F.sequence(F.lit(0), size - 1),
-        lambda word: (word == 0) | (F.get("line_of", word) != F.get("line_of", word - 1)),
-    )
-    counted = long_enough.withColumn("before", F.concat(starts, F.array(size)))
-
-    def window(first: Column, last: Column) -> Column:
-        own = F.slice("hashes", first + 1, last - first + 1)
-        return F.struct(
-            F.get("numbers", first).alias("first"),
-            F.get("numbers", last).alias("last"),
-            F.array_min(own).alias("fingerprint"),
-            F.struct(
-                F.xxhash64(own).alias("all"),
-                (F.get("before", last + 1) - F.get("before", first)).alias("words"),
-                F.get("hashes", first).alias("start"),
-            ).alias("content"),
-        )
+def _word_hashes() -> Column:
+    return F.transform(F.split(F.btrim(_text(), F.lit(WHITE)), f"{SPACE}+"), lambda word: F.xxhash64(word))
 
-    places = F.sequence(F.lit(0), F.size("hashes") - 1)
-    onward = F.transform(
-        F.filter(places, lambda i: F.get("before", i) + window_words <= size),
-        lambda i: window(i, F.get("line_of", F.get("before", i) + window_words - 1)),
-    )
-    back = F.transform(
-        F.filter(places, lambda i: F.get("before", i + 1) >= window_words),
-        lambda i: window(F.get("line_of", F.get("before", i + 1) - window_words), i),
-    )
-    return counted.select("doc_id", F.explode(F.array_distinct(F.concat(onward, back))).alias("window")).select(
-        "doc_id", "window.*"
-    )
+
+def _seed_words(window_words: int) -> int:
+    return max(2, window_words // 3)
+
+
+def _seed_places(hashes: Column, window_words: int) -> Column:
+    """Places from 0 of a text's seeds; each window of the text has one that all its copies have too."""
+    reach = window_words - _seed_words(window_words) + 1
+    end = F.size(hashes) - _seed_words(window_words) + 1
+
+    def rank(place: Column) -> Column:
+        return F.get(hashes, place).bitwiseXOR(F.shiftright(F.get(hashes, place + 1), 1))
+
+    def thinned(places: Column) -> Column:
+        # A place between two of lower rank is the lowest of no window.
+        def needless(place: Column, i: Column) -> Column:
+            before, after = F.get(places, i - 1), F.get(places, i + 1)
+            return (after - before <= reach) & (rank(place) > rank(before)) & (rank(place) > rank(after))
+
+        return F.filter(places, lambda place, i: ~F.coalesce(needless(place, i), F.lit(False)))
+
+    def gaps(bounds: Column) -> Column:
+        # Windows without any candidate have all their places as seeds.
+        wide = F.filter(F.sequence(F.lit(1), F.size(bounds) - 1), lambda i: F.get(bounds, i) - F.get(bounds, i - 1) > reach)
+        return F.flatten(F.transform(wide, lambda i: F.sequence(F.get(bounds, i - 1) + 1, F.get(bounds, i) - 1)))
+
+    def chosen(candidates: Column) -> Column:
+        lowest = candidates
+        for _ in range(THINNINGS):
+            lowest = _bound(lowest, thinned)
+        return F.concat(lowest, _bound(F.concat(F.array(F.lit(-1)), candidates, F.array(end)), gaps))
+
+    return _bound(F.filter(F.sequence(F.lit(0), end - 1), lambda place: rank(place) % SPACING == 0), chosen)
+
+
+def seeds(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id, place, seed``: the place of each seed, in words from 0, and a hash of its words."""
+
+    def found(hashes: Column) -> Column:
+        def seed(place: Column) -> Column:
+            words = F.slice(hashes, place + 1, _seed_words(window_words))
+            return F.struct(place.alias("place"), F.xxhash64(words).alias("seed"))
+
+        return F.when(F.size(hashes) >= window_words, F.transform(_seed_places(hashes, window_words), seed))
+
+    return documents.select(
+        F.col("doc_id").cast("long"), F.explode(_bound(_word_hashes(), found)).alias("found")
+    ).select("doc_id", "found.*")
+
+
+def _windows(places: Column, window_words: int) -> Column:
+    """``start, content`` of each window around the sorted ``places`` of seeds."""
+    before = window_words - _seed_words(window_words)
+
+    def found(hashes: Column) -> Column:
+        def starts(place: Column, i: Column) -> Column:
+            first = F.greatest(place - before, F.coalesce(F.get(places, i - 1) + 1, F.lit(0)), F.lit(0))
+            last = F.least(place, F.size(hashes) - window_words)
+            return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+        def window(start: Column) -> Column:
+            # Two hashes, so that different windows are not taken for equal in a large corpus.
+            content = F.struct(
+                F.xxhash64(F.slice(hashes, start + 1, window_words)).alias("all"),
+                F.shiftrightunsigned(F.get(hashes, start), 40).cast("int").alias("first"),
+            )
+            return F.struct(start.alias("start"), content.alias("content"))
+
+        return F.transform(F.flatten(F.transform(places, starts)), window)
+
+    return _bound(_word_hashes(), found)
 
 
 def repeated_runs(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, runs``: the line numbers, as ``(first, last)``, of each document's repeated windows.
+    """``doc_id, runs``: each document's repeated passages, as ``(first, end)`` in words from 0.
 
     Only documents with a passage that occurs earlier, in a document with a
     smaller id or further up in the same one, have a row.
     """
-    every = stored(windows(documents, window_words), "line-windows")
-    # Both tables are stored before they are joined back, so that the joins can
+    every = stored(seeds(documents, window_words), "seeds")
+    # Tables are stored before they are joined back, so that the joins can
     # split a passage that very many documents share. They grow with the corpus
     # and are never broadcast.
-    shared = stored(every.groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
-    candidates = every.join(shared.hint("merge"), "fingerprint", "left_semi")
+    shared = stored(every.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
+    places = (
+        every.join(shared.hint("merge"), "seed", "left_semi")
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    )
+    windows = stored(
+        documents.select(F.col("doc_id").cast("long"), "text")
+        .join(places.hint("merge"), "doc_id")
+        .select("doc_id", F.explode(_windows(F.col("places"), window_words)).alias("window"))
+        .select("doc_id", "window.*"),
+        "windows",
+    )
     firsts = stored(
-        candidates.groupBy("content")
-        .agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
+        windows.groupBy("content")
+        .agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count(F.lit(1)).alias("places"))
         .where("places > 1").select("content", "earliest"),
         "first-places",
     )
-    later = candidates.join(firsts.hint("merge"), "content").where(F.struct("doc_id", "first") > F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    later = windows.join(firsts.hint("merge"), "content").where(F.struct("doc_id", "start") > F.col("earliest"))
+
+    def runs(starts: Column) -> Column:
+        def apart(one: Column, other: Column) -> Column:
+            return F.coalesce(other - one > window_words, F.lit(True))
+
+        firsts_of_runs = F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start))
+        ends = F.transform(
+            F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1))), lambda start: start + window_words
+        )
+        return F.zip_with(firsts_of_runs, ends, lambda first, end: F.struct(first.alias("first"), end.alias("end")))
+
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts")).select(
+        "doc_id", _bound(F.col("starts"), runs).alias("runs")
+    )
+
+
+def _without(runs: Column) -> Column:
+    """``text, removed_lines`` of a text without the words of ``runs``."""
+
+    def cut(lines: Column, line_of: Column) -> Column:
+        touched = F.flatten(
+            F.transform(runs, lambda run: F.sequence(F.get(line_of, run["first"]), F.get(line_of, run["end"] - 1)))
+        )
+        # The words before each run, and after the last.
+        left = F.flatten(
+            F.transform(
+                F.sequence(F.lit(0), F.size(runs)),
+                lambda i: _bound(
+                    F.coalesce(F.get(runs, i - 1)["end"], F.lit(0)),
+                    lambda start: F.slice(
+                        line_of, start + 1, F.coalesce(F.get(runs, i)["first"], F.size(line_of)) - start
+                    ),
+                ),
+            )
+        )
+
+        def trimmed(i: Column) -> Column:
+            pieces = F.split(F.get(lines, i), f"(?<={LETTER})(?={SPACE}+{LETTER})")
+            start = F.array_position(line_of, i).cast("int") - 1
+            return _bound(
+                start,
+                lambda start: F.array_join(
+                    F.filter(
+                        pieces,
+                        lambda _, k: ~F.exists(runs, lambda run: (run["first"] <= start + k) & (start + k < run["end"])),
+                    ),
+                    "",
+                ),
+            )
+
+        def rest(removed: Column) -> Column:
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+            partly = F.array_except(touched, removed)
+            text = _bound(
+                partly,
+                lambda partly: F.array_join(
+                    F.transform(kept, lambda i: F.when(F.array_contains(partly, i), trimmed(i)).otherwise(F.get(lines, i))),
+                    "\n",
+                ),
+            )
+            return F.struct(text.alias("text"), removed.alias("removed_lines"))
+
+        return _bound(F.array_sort(F.array_except(touched, left)), rest)
+
+    def numbered(lines: Column) -> Column:
+        line_of = F.flatten(
+            F.transform(lines, lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(f"{LETTER}+"))))
+        )
+        return _bound(line_of, lambda line_of: cut(lines, line_of))
+
+    return _bound(F.split(_text(), "\n", -1), numbered)
 
 
 def without_repeats(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, text, n_lines, removed_lines``: texts without passages that occur earlier.
 
-    A passage is a run of whole lines with at least ``window_words`` words;
-    ``removed_lines`` are the numbers, from 0, of the lines deleted. All
-    documents are returned, those deleted altogether with an empty text. A
-    null text counts as empty. Other columns are ignored; ids are expected to be unique.
+    A passage is a run of at least ``window_words`` words, whatever white space
+    separates them. Each of its words goes with the white space before it in
+    its line. ``removed_lines`` are the numbers, from 0, of the lines that go as
+    a whole, those without words in the midst of a passage included; lines that
+    keep some words stay. All documents are returned, those deleted altogether
+    with an empty text. A null text counts as empty. Other columns are ignored;
+    ids are expected to be unique.
     """
     runs = stored(repeated_runs(documents, window_words), "repeated-runs")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lines = documents.select(F.col("doc_id").cast("long"), F.split(text, "\n", -1).alias("lines"))
-    removed = F.array_sort(
-        F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"]))))
-    )
     # The runs grow with the corpus, so they are never broadcast.
-    marked = lines.join(runs.hint("merge"), "doc_id", "left").withColumn("removed_lines", F.coalesce(removed, F.array().cast("array<int>")))
-    kept = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines"), lambda i: F.get("lines", i)
-    )
+    marked = documents.select(F.col("doc_id").cast("long"), "text").join(runs.hint("merge"), "doc_id", "left")
+    unchanged = F.struct(_text().alias("text"), F.array().cast("array<int>").alias("removed_lines"))
     return marked.select(
         "doc_id",
-        F.when(F.size("removed_lines") == 0, F.array_join("lines", "\n")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.size("lines").alias("n_lines"),
-        "removed_lines",
-    )
+        (F.octet_length(_text()) - F.octet_length(F.replace(_text(), F.lit("\n"))) + 1).alias("n_lines"),
+        F.when(F.col("runs").isNull(), unchanged).otherwise(_without(F.col("runs"))).alias("rest"),
+    ).select("doc_id", "rest.text", "n_lines", "rest.removed_lines")

@@ -162,6 +162,32 @@ def test_quality_rules(documents, nothing):
     assert quality_rules.judge(quality_rules.measured(nothing)).count() == 0
 
 
+def without_earlier_windows(texts, size=50):
+    """Each text, and the numbers of its lines that go, without the word windows that occur earlier."""
+    seen, results = set(), []
+    for text in texts:
+        lines = (text or "").split("\n")
+        words = [(k, word) for k, line in enumerate(lines) for word in WORD.findall(line)]
+        gone = set()
+        for start in range(len(words) - size + 1):
+            window = tuple(word for _, word in words[start : start + size])
+            if window in seen:
+                gone.update(range(start, start + size))
+            seen.add(window)
+        kept, removed, at = [], [], 0
+        for k, line in enumerate(lines):
+            pieces = re.findall("[ \t-\r]*[^ \t-\r]+(?:[ \t-\r]+$)?", line)
+            left = [piece for i, piece in enumerate(pieces, at) if i not in gone]
+            inside = not pieces and {at - 1, at} <= gone
+            at += len(pieces)
+            if inside or pieces and not left:
+                removed.append(k)
+            else:
+                kept.append("".join(left) if pieces else line)
+        results.append(("\n".join(kept), removed))
+    return results
+
+
 def test_repeated_passages_go(documents, nothing):
     first, found = {}, []
     for i, text in enumerate(TEXTS):
@@ -177,13 +203,30 @@ def test_repeated_passages_go(documents, nothing):
         if first[passage] < (i, a):
             removed[i].update(range(a, b + 1))
     assert any(removed.values())
+    want = without_earlier_windows(TEXTS)
     for i, row in by_id(line_dedup.without_repeats(documents)).items():
-        assert set(row["removed_lines"]) == removed[i]
-        kept = [line for k, line in enumerate((TEXTS[i] or "").split("\n")) if k not in removed[i]]
-        assert row["text"] == "\n".join(kept)
+        assert removed[i] <= set(row["removed_lines"])
+        assert (row["text"], row["removed_lines"]) == want[i]
+        assert row["n_lines"] == (TEXTS[i] or "").count("\n") + 1
     assert line_dedup.without_repeats(nothing).count() == 0
 
 
+def test_passages_go_that_begin_and_end_inside_lines(spark):
+    # Made-up words; the passage has 54, and only its middle line is whole in both texts.
+    words = [f"w{i}" for i in range(54)]
+    head, middle, tail = " ".join(words[:22]), " ".join(words[22:32]), " ".join(words[32:])
+    texts = [
+        f"one two {head}\n{middle}\n{tail} three",
+        f"four {head}\n{middle}\n{tail} five six",
+        f"seven {' '.join(words)} eight",
+        f"nine {' '.join(words[:49])} ten",
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(line_dedup.without_repeats(documents))
+    assert [got[i]["text"] for i in range(4)] == [texts[0], "four\n five six", "seven eight", texts[3]]
+    assert [got[i]["removed_lines"] for i in range(4)] == [[], [1], [], []]
+
+
 def test_shards_are_whole_and_even(spark, documents, nothing):
     shards, slots = defaultdict(set), defaultdict(list)
     for i, row in by_id(sharding.shard(documents, 5)).items():
