@@ -1,7 +1,9 @@
 """Sharding a corpus by a k-d tree over document metadata.
 
 Each node of the tree is split at a weighted median along its widest dimension,
-until every leaf is one shard. The dimensions come from the text itself (its
+until every leaf is one shard. Each side gets shards by the bytes it really
+received. A text whose copies outweigh an even shard has a shard of its own
+outside the tree. The dimensions come from the text itself (its
 bytes, lines and words, the ties broken by a hash), so equal texts always have
 the same place and share a shard, and no group of copies has to be gathered.
 
@@ -84,12 +86,13 @@ def _placed(rows: DataFrame, levels: list[Level]) -> DataFrame:
     return rows.withColumn("node", F.aggregate(tree, F.lit(0).cast("long"), step))
 
 
-def _medians(rows: DataFrame, wanted: dict[int, tuple[int, int, int, float]]) -> dict[int, int]:
-    """For each node the coordinate up to which its rows weigh nearest to a target.
+def _medians(rows: DataFrame, wanted: dict[int, tuple[int, int, int, float, int]]) -> dict[int, tuple[int, int]]:
+    """For each node the coordinate up to which its rows weigh nearest to a target, and what they weigh.
 
-    ``wanted`` gives dimension, lowest and highest coordinate and target.
+    ``wanted`` gives dimension, lowest and highest coordinate, target and the
+    node's whole weight. Neither side is left empty unless all rows have one coordinate.
     """
-    place = {node: (low, high) for node, (_, low, high, _) in wanted.items()}
+    place = {node: (low, high) for node, (_, low, high, *_) in wanted.items()}
     before, found = dict.fromkeys(wanted, 0), {}
     nodes = range(max(wanted) + 1)
     while place:
@@ -109,14 +112,18 @@ def _medians(rows: DataFrame, wanted: dict[int, tuple[int, int, int, float]]) ->
         for row in sorted(summed.collect()):
             sums[row["node"]].append(row)
         for node in list(place):
-            target = wanted[node][3]
+            target, whole = wanted[node][3:]
             for row in sums[node]:
                 if before[node] + row["size"] >= target:
                     break
                 before[node] += row["size"]
             if row["low"] == row["high"]:
-                nearer = before[node] + row["size"] - target <= target - before[node]
-                found[node] = row["low"] if nearer else row["low"] - 1
+                through = before[node] + row["size"]
+                nearer = through - target <= target - before[node]
+                if before[node] == 0 or (nearer and through < whole):
+                    found[node] = (row["low"], through)
+                else:
+                    found[node] = (row["low"] - 1, before[node])
                 del place[node]
             else:
                 place[node] = (row["low"], row["high"])
@@ -126,7 +133,8 @@ def _medians(rows: DataFrame, wanted: dict[int, tuple[int, int, int, float]]) ->
 def split_tree(rows: DataFrame, shards: int = SHARDS) -> tuple[list[Level], dict[int, int]]:
     """The tree's splits, level by level, and the shard of each leaf.
 
-    A node for k shards is split where the weights are as k // 2 to the rest.
+    A node for k shards is split near where the weights are as k // 2 to the
+    rest, and its shards are shared out by the weights on both sides of the cut.
     """
     levels: list[Level] = []
     share = {0: shards}
@@ -145,7 +153,7 @@ def split_tree(rows: DataFrame, shards: int = SHARDS) -> tuple[list[Level], dict
             if count > 1:
                 widest = max(every, key=lambda d: width[d] / whole[d])
                 target = row["size"] * (count // 2) / count
-                wanted[row["node"]] = (widest, row["low"][widest], row["high"][widest], target)
+                wanted[row["node"]] = (widest, row["low"][widest], row["high"][widest], target, row["size"])
         if not wanted:
             break  # only nodes without rows are left
         share |= dict.fromkeys(share.keys() - wanted.keys(), 1)
@@ -153,14 +161,33 @@ def split_tree(rows: DataFrame, shards: int = SHARDS) -> tuple[list[Level], dict
         nodes = len(share)
         # Nodes that stay whole lead to themselves.
         levels.append(Level([0] * nodes, [0] * nodes, list(range(nodes))))
-        for node, cut in cuts.items():
+        for node, (cut, weight) in cuts.items():
+            count, size = share[node], wanted[node][4]
+            if weight == size:
+                share[node] = 1  # one text, which stays whole
+                continue
             second = len(share)
             for column, value in zip(vars(levels[-1]).values(), (wanted[node][0], cut, second), strict=True):
                 column[node] = value
-            share[node], share[second] = share[node] // 2, share[node] - share[node] // 2
+            share[node] = min(max(round(count * weight / size), 1), count - 1)
+            share[second] = count - share[node]
     return levels, {node: shard for shard, node in enumerate(share)}
 
 
+def heavy_texts(rows: DataFrame, shards: int = SHARDS) -> list[list[int]]:
+    """The coordinates of the texts that outweigh an even share of what the heavier ones leave."""
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    heaviest = rows.groupBy("coordinates").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "coordinates").limit(shards)
+    heavy: list[list[int]] = []
+    for row in heaviest.collect():
+        left = shards - len(heavy)
+        if left == 1 or row["size"] * left <= total:
+            break
+        heavy.append(row["coordinates"])
+        total -= row["size"]
+    return heavy
+
+
 def shard(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` of each document.
 
@@ -170,8 +197,12 @@ def shard(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     are ignored. An empty table has an empty result.
     """
     rows = stored(measured(documents), "measured")
-    levels, leaf = split_tree(rows, shards)
-    shard_of = F.get(_longs([leaf[node] for node in sorted(leaf)]), F.col("node").cast("int"))
+    heavy = heavy_texts(rows, shards)
+    own = F.array_position(F.array(*map(_longs, heavy)), F.col("coordinates")) if heavy else F.lit(0)
+    levels, leaf = split_tree(rows.where(own == 0), shards - len(heavy))
+    # The texts with a shard of their own have the last ones.
+    in_tree = F.get(_longs([leaf[node] for node in sorted(leaf)]), F.col("node").cast("int"))
+    shard_of = F.when(own > 0, shards - own).otherwise(in_tree)
     placed = stored(
         _placed(rows, levels).select("doc_id", "size", "text_crc32", shard_of.cast("int").alias("shard")),
         "sharded",

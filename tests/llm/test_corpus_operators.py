@@ -241,6 +241,21 @@ def test_shards_are_whole_and_even(spark, documents, nothing):
     assert sharding.shard(nothing).count() == 0
 
 
+def test_shards_are_even_beside_heavy_texts(spark):
+    number = F.col("id").cast("string")
+    # One text holds a third of all bytes, another a tenth.
+    text = F.when(F.col("id") % 30 < 10, "a" * 64).when(F.col("id") % 30 < 13, "b" * 64).otherwise(F.sha2(number, 256))
+    documents = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    sizes = sorted(row["count"] for row in sharding.shard(documents).groupBy("shard").count().collect())
+    assert len(sizes) == 24 and sizes[-2:] == [600, 2000]
+    assert sizes[21] - sizes[0] <= 8
+    # A text just lighter than an even shard shares the tree with the others.
+    text = F.when(F.col("id") % 25 == 0, "a" * 64).otherwise(F.sha2(number, 256))
+    documents = spark.range(6000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    sizes = [row["count"] for row in sharding.shard(documents).groupBy("shard").count().collect()]
+    assert len(sizes) == 24 and max(sizes) < 2 * min(sizes)
+
+
 def test_clause_kinds():
     weights = [
         clause_weights(text, Lexicon({"zorb*": 3.0}))
