@@ -49,8 +49,8 @@ class RadixTrie:
         self.root = _Node(b"")
         self.bytes = 0
 
-    def add(self, text: bytes, digest: str, keep_id: int, rows: int) -> None:
-        """Adds ``rows`` copies of a text; the largest id becomes its owner."""
+    def add(self, text: bytes, digest: str, keep_id: int | None, rows: int) -> None:
+        """Adds ``rows`` copies of a text; the largest id becomes its owner, a null one only without any other."""
         node, at = self.root, 0
         while at < len(text):
             child = node.children.get(text[at])
@@ -65,7 +65,8 @@ class RadixTrie:
                 child = upper
             node, at = child, at + len(child.label)
         node.digest = digest
-        node.keep_id = keep_id if node.keep_id is None else max(node.keep_id, keep_id)
+        if node.keep_id is None or (keep_id is not None and keep_id > node.keep_id):
+            node.keep_id = keep_id
         node.rows += rows
 
     def drain(self) -> Iterator[tuple[str, int, bytes, int, int]]:
@@ -125,8 +126,8 @@ def exact_groups(documents: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFram
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when all their bytes are; a null text counts as empty. Of
-    equal texts the row with the largest ``doc_id`` stays; rows that repeat an
-    id share its verdict. Other columns are ignored. An empty table has an empty result.
+    equal texts the row with the largest ``doc_id`` stays, and one without an id
+    only if none has any; rows that repeat an id, or its lack, share its verdict. Other columns are ignored. An empty table has an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
@@ -150,7 +151,7 @@ def exact_groups(documents: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFram
             "doc_id",
             F.coalesce("keep_id", "doc_id").alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"),
+            F.coalesce("keep_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
             "text_sha256",
         )
     )

@@ -8,17 +8,25 @@ return documents.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.llm import exact_dedup, packing, quality_model, queries, simhash, toxicity
 from audience_engine.llm.storage import stored, table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids ``kept`` holds."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")), docs["doc_id"] == F.col("_kept"), "left_semi")
+def _chosen(docs: DataFrame, first: Column, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``choose`` returns, given each row's text under an id of its own.
+
+    Ids of documents may be null or repeated, so rows are numbered in the order
+    of ``first``, and stored with their numbers.
+    """
+    ordered = docs.orderBy(first, F.xxhash64("text"))
+    rows = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    kept = choose(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,13 +42,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return _only(docs, exact_dedup.exact_groups(docs).where("kept"))
+    """One document, that with the largest id, of each text."""
+    return _chosen(docs, F.asc_nulls_first("doc_id"), lambda rows: exact_dedup.exact_groups(rows).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    return _chosen(
+        docs, F.asc_nulls_last("doc_id"), lambda rows: simhash.near_duplicates(rows).where("doc_id = component_id")
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

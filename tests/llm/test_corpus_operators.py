@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from audience_engine.llm import (
     exact_dedup, line_dedup, packing, quality_model, quality_rules, segment_bpe, sharding, simhash, token_counts, toxicity,
 )
@@ -127,6 +128,20 @@ def test_exact_groups(documents, nothing, trie_bytes):
     assert exact_dedup.exact_groups(nothing).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    # Made-up texts; ids are missing, repeated with the same text, and repeated with another.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(None, one), (4, one), (None, two), (7, three), (7, three), (7, four), (None, two), (3, one)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    groups = {(row["doc_id"], row["keep_id"], row["group_size"], row["kept"]) for row in exact_dedup.exact_groups(documents).collect()}
+    assert groups == {
+        (None, 4, 3, False), (3, 4, 3, False), (4, 4, 3, True), (None, None, 2, True), (7, 7, 2, True), (7, 7, 1, True),
+    }
+    for stage, owner in ((corpus_pipeline.drop_copies, 4), (corpus_pipeline.drop_near_copies, 3)):
+        kept = Counter(map(tuple, stage(spark, documents, "").collect()))
+        assert kept == Counter([(owner, one), (None, two), (7, three), (7, four)])
+
+
 def plain_fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
