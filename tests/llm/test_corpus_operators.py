@@ -242,6 +242,15 @@ def test_passages_go_that_begin_and_end_inside_lines(spark):
     assert [got[i]["removed_lines"] for i in range(4)] == [[], [1], [], []]
 
 
+def test_seeds_are_few_and_every_window_has_one(spark):
+    rnd = random.Random(7)
+    text = " ".join(f"w{rnd.randrange(5000)}" for _ in range(6000))
+    places = sorted(row["place"] for row in line_dedup.seeds(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect())
+    assert len(set(places)) == len(places) < 6000 / 6
+    # A seed of 16 words lies in a window of 50 if it begins at one of the first 35.
+    assert max(b - a for a, b in zip([-1, *places], [*places, 6000 - 15], strict=True)) <= 35
+
+
 def test_shards_are_whole_and_even(spark, documents, nothing):
     shards, slots = defaultdict(set), defaultdict(list)
     for i, row in by_id(sharding.shard(documents, 5)).items():
