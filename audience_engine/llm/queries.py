@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from audience_engine.llm import (
     exact_dedup,
+    language,
+    lexical_search,
     line_dedup,
     packing,
     quality_model,
@@ -40,6 +42,11 @@ def quality_fold() -> Column:
     return in_fold(F.col("doc_id"), 3, 1)
 
 
+def language_fold() -> Column:
+    """The fifth of all documents whose languages are never learnt from."""
+    return in_fold(F.col("doc_id"), 5, 0)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, to filter a corpus by."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
@@ -101,3 +108,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, to split a corpus by or to check its labels."""
+    return language.identify(table(spark, folder, "documents"), language_fold())
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents most like each benchmark item, to see where a benchmark has leaked into the corpus."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
