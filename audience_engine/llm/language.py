@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What a model is fitted on, at most: languages, and passages of so many characters for each.
+# What a model is fitted on: so many languages at most, and about so many passages of so many characters for each.
 MAX_LANGUAGES = 256
 PASSAGES = 350
 PASSAGE_CHARS = 300
@@ -73,28 +73,29 @@ def classify(text: str | None, packers: dict[str, zstandard.ZstdCompressor]) ->
 def fit_languages(documents: DataFrame, held_out: Column, passages: int = PASSAGES) -> LanguageModel:
     """A model of the languages in ``lang``, from rows for which ``held_out`` is false.
 
-    Each language's sample is one passage from the midst of each of
+    Each language's sample is one passage from the midst of each of about
     ``passages`` documents, chosen by a hash; the ``MAX_LANGUAGES`` most frequent
     languages are learnt. Null languages and texts are ignored.
     """
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out)
-    counted = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    languages = [row["lang"] for row in counted.collect()]
-    # With the id, so that copies of one text do not all come first.
+    counted = known.groupBy(F.col("lang").cast("string").alias("lang")).count().orderBy(F.desc("count"), "lang")
+    counts = {row["lang"]: row["count"] for row in counted.limit(MAX_LANGUAGES).collect()}
+    if not counts:
+        return LanguageModel({})
+    # With the id, so that copies of one text are not all chosen together.
     chance = F.xxhash64("doc_id", "text")
+    share = F.create_map(*(F.lit(x) for language, n in counts.items() for x in (language, passages / n)))
     start = F.pmod(chance, F.greatest(F.char_length("text") - PASSAGE_CHARS, F.lit(1))) + 1
     passage = F.substr(F.col("text"), start.cast("int"), F.lit(PASSAGE_CHARS))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "passage"))
     sampled = (
-        known.where(F.col("lang").isin(languages))
-        .select(F.col("lang").cast("string"), chance.alias("chance"), passage.alias("passage"))
-        # Spark keeps only the lowest ranks of each task before rows are shuffled.
-        .withColumn("rank", rank).where(F.col("rank") <= passages)
+        known.where(F.pmod(F.shiftright(chance, 20), F.lit(1_000_000)) < 1_000_000 * F.try_element_at(share, F.col("lang").cast("string")))
+        .select(F.col("lang").cast("string"), passage.alias("passage"))
+        .distinct()
     )
-    texts: dict[str, list[str]] = {language: [] for language in languages}
-    for row in sampled.orderBy("lang", "rank").collect():
+    texts: dict[str, list[str]] = {language: [] for language in counts}
+    for row in sampled.orderBy("lang", "passage").collect():
         texts[row["lang"]].append(_letters(row["passage"]))
-    return LanguageModel({language: " ".join(dict.fromkeys(own)).encode() for language, own in texts.items()})
+    return LanguageModel({language: " ".join(own).encode() for language, own in texts.items()})
 
 
 def identify(documents: DataFrame, held_out: Column, passages: int = PASSAGES) -> DataFrame:

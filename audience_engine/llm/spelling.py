@@ -42,14 +42,14 @@ def word_counts(documents: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     runs = re.compile(f"[a-z\u00c0-\u00ff]{{{shortest},}}")
 
     def batch(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for texts in batches:
-            for text in texts.column(0):
+            for text in texts.column(0).to_pylist():
                 # Bytes know no letters but ASCII, so lower() leaves all others as they are.
-                counts.update(runs.findall((text.as_buffer() or b"").to_pybytes().lower().decode()))
+                counts.update(runs.findall(text.encode().lower().decode()))
                 if len(counts) > WORDS_IN_MEMORY:
                     yield batch(counts)
                     counts.clear()
