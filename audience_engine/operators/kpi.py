@@ -74,6 +74,11 @@ def _paid() -> Column:
     return (_c("adplatformproviderid") >= 100000) & (_c("iseffective") == 1) & (_c("isbilling") == 1)
 
 
+def won_bids() -> Column:
+    """Rows that ``success_rtx_cnt`` counts."""
+    return _paid() & (_c("iswin") == 1)
+
+
 def money_sum(col: str) -> Column:
     """Sum of ``floor(col / 1000)`` over paid winning rows of real orders."""
     money = _paid() & (_c("iswin") == 1) & (_c("adorderid") > 200000) & (_c("adcreativeid") > 200000)
@@ -94,7 +99,7 @@ def counter_exprs() -> list[Column]:
         _count(req & (_c("processnode") >= 2)).alias("valid_req_cnt"),
         _count(req & (_c("processnode") == 3)).alias("ad_req_cnt"),
         _count(paid & (_c("isbid") == 1) & (_c("adorderid") != 0)).alias("join_rtx_cnt"),
-        _count(paid & (_c("iswin") == 1)).alias("success_rtx_cnt"),
+        _count(won_bids()).alias("success_rtx_cnt"),
         _count(show).alias("ad_show_cnt"),
         _count(click).alias("ad_click_cnt"),
         _count(show & (_c("isbilling") == 1)).alias("media_show_cnt"),
