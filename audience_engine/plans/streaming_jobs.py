@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.session import work_folder
-from audience_engine.sources.tables import AD_LOG, IP_REGIONS, read_table
+from audience_engine.sources.tables import AD_LOG, IP_LOCATIONS, IP_REGIONS, read_table
 from audience_engine.streaming.region_counts import current_counts, start_region_counts
+from audience_engine.streaming.store import compact, read_store, start_store
 
 
 def log_stream(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,3 +29,12 @@ def stream_region_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
     query.awaitTermination()
     return current_counts(spark, f"{root}/out")
+
+
+def stream_ingest_ods(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the whole log into the store and compact it; the store rows."""
+    root = f"{work_folder(spark, 'stream-store')}/store"
+    lookups = (read_table(spark, tables, name) for name in (IP_REGIONS, IP_LOCATIONS))
+    start_store(log_stream(spark, tables, max_files_per_trigger=1), *lookups, root).awaitTermination()
+    compact(spark, root)
+    return read_store(spark, root)

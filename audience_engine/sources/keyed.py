@@ -12,8 +12,11 @@ assumed.
 from __future__ import annotations
 
 import uuid as _uuid
+from functools import reduce
+from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_engine.session import checkpointed
@@ -107,12 +110,19 @@ def clear_partition(like: DataFrame, path: str, column: str, value: str) -> None
 
 def _clear_missing(df: DataFrame, path: str, partition_by: list[str], covered: DataFrame) -> None:
     """Empty the stored partitions that ``covered`` names and ``df`` has no rows for."""
-    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by).distinct()
-    emptied = covered.select(*partition_by).distinct().join(df.select(*partition_by), partition_by, "left_anti")
-    for row in emptied.join(stored, partition_by, "left_semi").collect():
-        folders = [f"{column}={row[column]}" for column in partition_by]
-        empty = df.where(F.lit(False)).drop(*partition_by)
-        empty.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *folders]))
+
+    def same(one: DataFrame, other: DataFrame) -> Column:
+        # Null is a partition like any other.
+        return reduce(and_, [one[column].eqNullSafe(other[column]) for column in partition_by])
+
+    # Values are escaped in folder names, so the folders are taken from where the stored rows lie.
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by, folder.alias("_folder")).distinct()
+    present, named = df.select(*partition_by).distinct(), covered.select(*partition_by).distinct()
+    emptied = named.join(present, same(named, present), "left_anti")
+    empty = df.where(F.lit(False)).drop(*partition_by)
+    for row in stored.join(emptied, same(stored, emptied), "left_semi").select("_folder").collect():
+        empty.write.mode("overwrite").parquet(unquote(row["_folder"]))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from audience_engine.plans import batch_ingest
 from audience_engine.plans.ingest import load_store
+from audience_engine.sources import keyed
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +43,15 @@ def test_strict_insert_reports_every_conflict(spark, store_and_batch):
     got = {r["uuid"]: (r["file"], r["line_no"], r["stored_run_date"])
            for r in batch_ingest.insert_key_conflicts(spark, tables).collect()}
     assert want and got == want
+
+
+def test_a_covered_partition_without_rows_is_emptied(spark, scratch):
+    names = ["cars/new", "a=b", "two words", "100%", "1+1", "plain", None]
+    rows = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "name string, n long")
+    path = f"{scratch}/lists"
+    for gone in names:
+        keyed.publish(spark, rows, path, ["name"], covered=rows)
+        rest = rows.where(~F.col("name").eqNullSafe(F.lit(gone)))
+        covered = rows.where(F.col("name").eqNullSafe(F.lit(gone)))
+        written = keyed.publish(spark, rest, path, ["name"], covered=covered)
+        assert {row["n"] for row in written.collect()} == set(range(len(names))) - {names.index(gone)}
