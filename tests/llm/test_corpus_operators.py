@@ -291,6 +291,52 @@ def test_clause_kinds():
     ]
 
 
+def plain_clause_weights(symbols):
+    """The weight of each kind in a list of symbols, read off the list anew for every word."""
+    total = Counter()
+
+    def since(i, marks):
+        return next((k + 1 for k in range(i - 1, -1, -1) if symbols[k] in marks), 0)
+
+    for i, symbol in enumerate(symbols):
+        clause = since(i, ",."), next((k for k in range(i, len(symbols)) if symbols[k] in ",."), len(symbols))
+        negated = "n" in symbols[since(i, ",.b") : i]
+        reported = "r" in symbols[since(i, ".") : i]
+        manner = "negated_" if negated else "reported_" if reported else ""
+        object_before = "o" in symbols[clause[0] : i]
+        if symbol == "i":
+            addressed = not manner and {"t", "o"} & set(symbols[slice(*clause)])
+            total["addressed_insult" if addressed else f"{manner}insult"] += 2.0
+        elif (symbol == "v" and object_before) or (symbol in "to" and i and symbols[i - 1] == "v" and not object_before):
+            total[f"{manner or 'addressed_'}threat"] += 2.0
+    return total
+
+
+def test_clauses_equal_a_plain_reading():
+    words = {"i": "moron", "v": "kill", "t": "you", "o": "dich", "n": "isn't", "r": "said", "b": "but", ",": ",", ".": ".", "-": "table"}
+    lexicon, rnd = Lexicon({}), random.Random(12)
+    for _ in range(4000):
+        symbols = rnd.choices(list(words), k=rnd.randint(1, 14))
+        got = clause_weights(" ".join(words[symbol] for symbol in symbols), lexicon)
+        assert {kind: weight for kind, weight in zip(KINDS, got, strict=True) if weight} == plain_clause_weights(symbols), symbols
+
+
+@pytest.mark.parametrize(
+    ("text", "kinds"),
+    [
+        ("I will not hurt you", ["negated_threat"]),
+        ("they said I will kill you", ["reported_threat"]),
+        ("beat the eggs until they foam", []),
+        ("you aren't stupid", ["negated_insult"]),
+        ("you are not stupid but a moron", ["addressed_insult", "negated_insult"]),
+        ("ich werde dich töten", ["addressed_threat"]),
+        ("ce n'est pas un crétin", ["negated_insult"]),
+    ],
+)
+def test_clauses_are_read_rightly(text, kinds):
+    assert [kind for kind, weight in zip(KINDS, clause_weights(text, Lexicon({})), strict=True) if weight] == kinds
+
+
 def test_boosted_bins_learn_an_interaction():
     rnd = np.random.default_rng(5)
     features = rnd.random((4000, 3))
