@@ -206,16 +206,21 @@ def near_duplicates(
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself
     included. ``fingerprint`` is written as 16 hexadecimal digits; texts
-    without words have zero, and are linked like any other. Other columns are
-    ignored. An empty table has an empty result.
+    without words have zero, and are linked like any other. Rows without an id
+    or with a repeated one take part by their own text; ``component_id`` is null
+    where no document of a group has an id. Other columns are ignored. An empty
+    table has an empty result.
     """
     marked = stored(fingerprints(documents, words_in_shingle), "fingerprints")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    roots = star_components(close_links(distinct, max_bits)).select(F.col("src").alias("node"), F.col("dst").alias("root"))
-    labels = stored(
-        distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id")),
-        "fingerprint-labels",
+    # Fingerprints are the nodes, since ids may be missing or repeated.
+    distinct = stored(
+        marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).withColumn("node", F.col("fingerprint")),
+        "distinct-fingerprints",
     )
+    roots = star_components(close_links(distinct, max_bits)).select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    rooted = distinct.join(roots, "node", "left").select("fingerprint", "first_id", F.coalesce("root", "node").alias("root"))
+    first_ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    labels = stored(rooted.join(first_ids, "root").select("fingerprint", "component_id"), "fingerprint-labels")
     return marked.join(labels, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -65,7 +65,8 @@ def count_by_section(
     character lies, or, under ``MOST_CHARACTERS``, where most of its characters
     lie (the earlier section if as many). So the counts of a document add up
     to the tokens of its whole text. A null or empty text has one empty
-    section without tokens.
+    section without tokens. Every row is counted by itself, also where ids are
+    null or repeated.
     """
     if rule not in (FIRST_CHARACTER, MOST_CHARACTERS):
         raise ValueError(f"unknown rule for tokens that cross a boundary: {rule}")

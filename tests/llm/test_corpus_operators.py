@@ -164,6 +164,20 @@ def test_near_duplicates_link_all_that_is_close(documents, nothing, part_size, m
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_rows_without_ids_and_with_repeated_ids(spark):
+    # Made-up texts; "a" and "b" share the id 7 and nothing else.
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(7, a), (7, b), (None, a), (None, c), (None, c), (9, b), (3, d), (3, d), (5, None), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    groups = Counter((row["doc_id"], row["component_id"]) for row in simhash.near_duplicates(documents).collect())
+    assert groups == Counter(
+        [(7, 7), (7, 7), (None, 7), (None, None), (None, None), (9, 7), (3, 3), (3, 3), (5, 5), (None, 5)]
+    )
+    assert {simhash.near_duplicates(documents.where(f"text = '{c}'")).first()["component_id"]} == {None}
+    counted = token_counts.count_by_section(documents, RANKS).groupBy("doc_id").count().collect()
+    assert Counter({row["doc_id"]: row["count"] for row in counted}) == Counter(doc_id for doc_id, _ in rows)
+
+
 def test_quality_rules(documents, nothing):
     for i, row in by_id(quality_rules.judge(quality_rules.measured(documents))).items():
         text = TEXTS[i] or ""
