@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audience_engine.operators import channel_credit as credits
 from audience_engine.operators import profiles as prof
 from audience_engine.operators.attribution import LOOKBACK_HOURS, last_impressions
 from audience_engine.operators.audiences import Audience, audience_tags, members, resemblance
@@ -52,18 +53,26 @@ def lookalike_audience(spark: SparkSession, tables: str, seed_tag: str = SEED_TA
     return scores.withColumnRenamed("component", "main_id")
 
 
+def _shown_and_clicked(spark: SparkSession, tables: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Impressions and clicks with their users: ``uuid, recv_ts, requestmode, advertisersid, component`` and ``columns``."""
+    own = ["requestmode", "advertisersid", *columns]
+    store, history = profile_inputs(spark, tables, [*ID_COLUMNS, "iseffective", *own], reused=True)
+    users = build_graph(store, history).record_labels.withColumnRenamed("record", "uuid")
+    events = store.where("iseffective = 1").where(F.col("requestmode").isin(IMPRESSION, CLICK))
+    return events.select("uuid", "recv_ts", *own).join(users, "uuid")
+
+
 def click_attribution(spark: SparkSession, tables: str, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """The impression that each click is credited to, across all devices of a user."""
-    columns = [*ID_COLUMNS, "requestmode", "iseffective", "advertisersid"]
-    store, history = profile_inputs(spark, tables, columns, reused=True)
-    users = build_graph(store, history).record_labels.withColumnRenamed("record", "uuid")
-    events = (
-        store.where("iseffective = 1")
-        .where(F.col("requestmode").isin(IMPRESSION, CLICK))
-        .select("uuid", "recv_ts", "requestmode", "advertisersid")
-        .join(users, "uuid")
-    )
+    events = _shown_and_clicked(spark, tables)
     clicks, impressions = (events.where(F.col("requestmode") == mode) for mode in (CLICK, IMPRESSION))
     return last_impressions(clicks, impressions, ["component", "advertisersid"], lookback_hours).select(
         F.col("uuid").alias("click"), "component", "advertisersid", "impression"
     )
+
+
+def channel_credit(spark: SparkSession, tables: str) -> DataFrame:
+    """The credit of each channel for the clicks of users who saw the advertiser's ads there before."""
+    events = _shown_and_clicked(spark, tables, ["channelid"]).where("advertisersid is not null")
+    marked = events.withColumns({"clicked": F.col("requestmode") == CLICK, "channel": F.col("channelid")})
+    return credits.channel_credit(marked, ["component", "advertisersid"]).withColumnRenamed("channel", "channelid")
