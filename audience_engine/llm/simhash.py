@@ -219,8 +219,9 @@ def near_duplicates(
     )
     roots = star_components(close_links(distinct, max_bits)).select(F.col("src").alias("node"), F.col("dst").alias("root"))
     rooted = distinct.join(roots, "node", "left").select("fingerprint", "first_id", F.coalesce("root", "node").alias("root"))
-    first_ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = stored(rooted.join(first_ids, "root").select("fingerprint", "component_id"), "fingerprint-labels")
+    # Stored, so that the join can split a group with very many fingerprints.
+    first_ids = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
+    labels = stored(rooted.join(first_ids.hint("merge"), "root").select("fingerprint", "component_id"), "fingerprint-labels")
     return marked.join(labels, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
