@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -256,13 +257,59 @@ def test_passages_go_that_begin_and_end_inside_lines(spark):
     assert [got[i]["removed_lines"] for i in range(4)] == [[], [1], [], []]
 
 
-def test_seeds_are_few_and_every_window_has_one(spark):
-    rnd = random.Random(7)
-    text = " ".join(f"w{rnd.randrange(5000)}" for _ in range(6000))
-    places = sorted(row["place"] for row in line_dedup.seeds(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect())
-    assert len(set(places)) == len(places) < 6000 / 6
-    # A seed of 16 words lies in a window of 50 if it begins at one of the first 35.
-    assert max(b - a for a, b in zip([-1, *places], [*places, 6000 - 15], strict=True)) <= 35
+def test_fingerprints_are_few_and_equal_in_equal_windows():
+    words = np.random.default_rng(7).integers(0, 2**63, 6000, np.uint64)
+    seeds, windows = line_dedup.fingerprints(words)
+    assert len(seeds) == len(windows) == len(set(windows.tolist())) == 6000 - 49
+    assert 6000 / 36 < len(set(seeds.tolist())) < 6000 / 12
+    moved = line_dedup.fingerprints(words[1234:1300])
+    assert [column.tolist() for column in moved] == [column[1234:1251].tolist() for column in (seeds, windows)]
+
+
+def test_repeats_do_not_depend_on_how_texts_are_split(monkeypatch):
+    # Made-up texts of few passages.
+    rnd = random.Random(6)
+    passages = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    texts = [" ".join(rnd.choices(passages, k=rnd.randint(1, 3))) for _ in range(30)]
+    rows = pa.table({"document": range(30), "content": range(30), "text": texts})
+
+    def repeated():
+        places = pa.Table.from_batches(line_dedup._places(iter(rows.to_batches(max_chunksize=7)), 50))
+        places = places.sort_by([(name, "ascending") for name in ("seed", "document", "content", "first")])
+        runs = line_dedup._repeats(iter(places.combine_chunks().to_batches(max_chunksize=4)), 50)
+        return {(run["document"], i) for batch in runs for run in batch.to_pylist() for i in range(run["first"], run["end"])}
+
+    seen, want = set(), set()
+    for i, text in enumerate(texts):
+        words = text.split()
+        for start in range(len(words) - 49):
+            window = tuple(words[start : start + 50])
+            want |= {(i, start + k) for k in range(50)} if window in seen else set()
+            seen.add(window)
+    assert repeated() == want
+    monkeypatch.setattr(line_dedup, "WINDOWS_AT_ONCE", 33)
+    monkeypatch.setattr(line_dedup, "BYTES_AT_ONCE", 20)
+    assert repeated() == want
+
+
+def test_repeats_are_found_across_batches_and_for_odd_ids(spark):
+    # Made-up texts of few passages, with ids missing, repeated, or repeated together with the text.
+    rnd = random.Random(5)
+    passages = [" ".join(f"{name}{i}" for i in range(70)) for name in "abcdefgh"]
+    texts = ["\n".join(rnd.choices(passages, k=rnd.randint(1, 3))) + f" end{i}" for i in range(80)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+        got = by_id(line_dedup.without_repeats(documents))
+        assert [(got[i]["text"], got[i]["removed_lines"]) for i in range(80)] == without_earlier_windows(texts)
+        a, b, c = passages[:3]
+        rows = [(None, a), (None, a), (7, b), (7, b), (7, c), (None, c), (9, "short"), (9, "short")]
+        odd = line_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+        assert Counter((row["doc_id"], row["text"]) for row in odd.collect()) == Counter(
+            [(None, a), (None, ""), (7, b), (7, ""), (7, c), (None, ""), (9, "short"), (9, "short")]
+        )
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_shards_are_whole_and_even(spark, documents, nothing):
