@@ -89,3 +89,26 @@ def geohash(latitude: Column, longitude: Column, precision: int = 8) -> Column:
     return F.when(
         latitude.isNotNull() & longitude.isNotNull(), F.lpad(digits, precision, "0")
     )
+
+
+def _gather_step(shift: int, mask: int) -> Callable[[Column], Column]:
+    def step(v: Column) -> Column:
+        return v.bitwiseOR(F.shiftright(v, shift)).bitwiseAND(F.lit(mask))
+
+    return step
+
+
+def _gather(x: Column) -> Column:
+    """The number made of every other bit, from the lowest on; undoes ``_spread``."""
+    masks = [mask for _, mask in reversed(_SPREAD_STEPS)]
+    out = x.bitwiseAND(F.lit(masks[0]))
+    for shift, mask in zip([1, 2, 4, 8, 16], [*masks[1:], 0x00000000FFFFFFFF], strict=True):
+        out = _let(out, _gather_step(shift, mask))
+    return out
+
+
+def cell_indexes(cell: Column, precision: int = 8) -> tuple[Column, Column]:
+    """Longitude and latitude index of a geohash of ``precision`` characters among the slices of either axis."""
+    code = F.conv(F.translate(cell, GEOHASH_ALPHABET, _CONV_DIGITS), 32, 10).cast("bigint")
+    low, high = _gather(code), _gather(F.shiftright(code, 1))
+    return (high, low) if precision % 2 == 0 else (low, high)

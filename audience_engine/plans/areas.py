@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_engine.operators import areas as area_ops
+from audience_engine.operators import nearest_areas as nearest
 from audience_engine.plans.ingest import load_store
 from audience_engine.plans.store_sql import with_store
 from audience_engine.sources.tables import BUSINESS_AREAS, GEO_RESPONSES, GEO_RESPONSES_LATER, read_table
@@ -65,6 +66,11 @@ def area_attach(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def nearest_areas(spark: SparkSession, tables: str) -> DataFrame:
+    """The districts nearest to each cell of the log that has none of its own."""
+    return nearest.nearest_areas(area_ops.cell_centroids(_located_store(spark, tables)), _areas(spark, tables))
+
+
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views under their own names; the tests compare each job with its statement.
 
