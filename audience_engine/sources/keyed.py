@@ -11,6 +11,7 @@ assumed.
 
 from __future__ import annotations
 
+import json
 import uuid as _uuid
 from functools import reduce
 from operator import and_
@@ -18,9 +19,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from audience_engine.session import checkpointed
-from audience_engine.sources.tables import table_exists
+from audience_engine.sources.tables import table_exists, write_completed
 
 
 class KeyConflictError(RuntimeError):
@@ -64,13 +66,14 @@ def _align(batch: DataFrame, columns: list[str], like: DataFrame) -> DataFrame:
     )
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], file_format: str = "parquet") -> None:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(path)
+        .format(file_format)
+        .save(path)
     )
 
 
@@ -108,7 +111,9 @@ def clear_partition(like: DataFrame, path: str, column: str, value: str) -> None
     empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
 
 
-def _clear_missing(df: DataFrame, path: str, partition_by: list[str], covered: DataFrame) -> None:
+def _clear_missing(
+    df: DataFrame, path: str, partition_by: list[str], covered: DataFrame, file_format: str = "parquet"
+) -> None:
     """Empty the stored partitions that ``covered`` names and ``df`` has no rows for."""
 
     def same(one: DataFrame, other: DataFrame) -> Column:
@@ -117,12 +122,13 @@ def _clear_missing(df: DataFrame, path: str, partition_by: list[str], covered: D
 
     # Values are escaped in folder names, so the folders are taken from where the stored rows lie.
     folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path).select(*partition_by, folder.alias("_folder")).distinct()
+    table = df.sparkSession.read.schema(df.schema).format(file_format).load(path)
+    stored = table.select(*partition_by, folder.alias("_folder")).distinct()
     present, named = df.select(*partition_by).distinct(), covered.select(*partition_by).distinct()
     emptied = named.join(present, same(named, present), "left_anti")
     empty = df.where(F.lit(False)).drop(*partition_by)
     for row in stored.join(emptied, same(stored, emptied), "left_semi").select("_folder").collect():
-        empty.write.mode("overwrite").parquet(unquote(row["_folder"]))
+        empty.write.mode("overwrite").format(file_format).save(unquote(row["_folder"]))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -176,6 +182,58 @@ def _staged_partition_swap(
     _delete(spark, staging)
 
 
+def _deletion_paths(path: str) -> tuple[str, str]:
+    """Where a deletion keeps the rows that stay in the partitions it rewrites, and the list of these partitions."""
+    return f"{path.rstrip('/')}_rest/rows", f"{path.rstrip('/')}_rest/partitions"
+
+
+def finish_deletion(spark: SparkSession, path: str, partition_by: list[str], file_format: str = "parquet") -> None:
+    """Put in place what a ``delete`` that was cut short had still to write, if any."""
+    rest, touched = _deletion_paths(path)
+    # The list of partitions is written last and emptied first, so it tells whether anything is left to do.
+    if not write_completed(spark, touched):
+        return
+    partitions = spark.read.parquet(touched)
+    first = partitions.first()
+    if first is None:
+        return
+    schema = StructType.fromJson(json.loads(first["_schema"]))
+    rows = spark.read.schema(schema).format(file_format).load(rest).select(*schema.names)
+    write_partitions(rows, path, partition_by, file_format)
+    _clear_missing(rows, path, partition_by, partitions, file_format)
+    spark.createDataFrame([], partitions.schema).write.mode("overwrite").parquet(touched)
+    spark.createDataFrame([], schema).write.mode("overwrite").format(file_format).partitionBy(*partition_by).save(rest)
+
+
+def delete(
+    spark: SparkSession,
+    path: str,
+    gone: DataFrame,
+    partition_by: list[str],
+    derived: dict[str, Column] | None = None,
+    file_format: str = "parquet",
+) -> None:
+    """Remove the rows whose values in the columns of ``gone`` occur there.
+
+    ``derived`` says how to get those columns that the table doesn't store as
+    such. Only partitions that lose a row are rewritten. What stays of them is
+    first written next to the table, to ``<path>_rest``. If a run is cut short
+    after that, ``finish_deletion`` or the next ``delete`` puts these
+    partitions in place; if it is cut short earlier, the table is as it was.
+    """
+    finish_deletion(spark, path, partition_by, file_format)
+    rest, touched = _deletion_paths(path)
+    table = spark.read.format(file_format).load(path)
+    marked = table.withColumns(derived or {})
+    lost = checkpointed(marked.join(gone, gone.columns, "left_semi").select(*partition_by).distinct())
+    if lost.isEmpty():
+        return
+    kept = marked.join(lost, partition_by, "left_semi").join(gone, gone.columns, "left_anti").select(*table.columns)
+    kept.write.mode("overwrite").format(file_format).partitionBy(*partition_by).save(rest)
+    lost.withColumn("_schema", F.lit(table.schema.json())).write.mode("overwrite").parquet(touched)
+    finish_deletion(spark, path, partition_by, file_format)
+
+
 def key_conflicts(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows whose key the table already holds."""
     return batch.join(table.select(*keys).distinct(), keys, "left_semi")
