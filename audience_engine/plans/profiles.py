@@ -196,10 +196,11 @@ def identity_graph_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def identity_triplets(spark: SparkSession, tables: str) -> DataFrame:
     store, history = profile_inputs(spark, tables)
-    edges = idg.graph_edges(idg.store_record_ids(store), history.ids)
+    edges = checkpointed(idg.graph_edges(idg.store_record_ids(store), history.ids))
     records = idg.graph_records(store, history.records)
-    # Edges are distinct, so each row is one more record carrying the identifier.
-    degree = edges.groupBy("name", "value").agg(F.count(F.lit(1)).alias("degree"))
+    # Edges are distinct, so each row is one more record carrying the identifier. The degrees are stored
+    # before they are joined back, so that the join can split an identifier that very many records carry.
+    degree = checkpointed(edges.groupBy("name", "value").agg(F.count(F.lit(1)).alias("degree")))
     return (
         edges.join(records, "record")
         .join(degree, ["name", "value"])
