@@ -20,7 +20,7 @@ from pyspark.sql.streaming.query import StreamingQuery
 from audience_engine.operators.ods import PLACE, enrich_location, latest_per_key, with_place
 
 
-def _newest(rows: DataFrame) -> DataFrame:
+def newest_versions(rows: DataFrame) -> DataFrame:
     """The version of each record that arrived last; of equals that further on in the log."""
     return latest_per_key(rows, ["uuid"], [F.col("recv_ts").desc(), F.col(PLACE).desc()], False)
 
@@ -43,7 +43,7 @@ def start_store(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The newest versions are enriched only; the others would never be read.
-        rows = enrich_location(_newest(batch), ip_regions, ip_locations)
+        rows = enrich_location(newest_versions(batch), ip_regions, ip_locations)
         rows.write.mode("overwrite").parquet(f"{root}/batches/batch_id={batch_id}")
 
     writer = with_place(log_stream).writeStream.foreachBatch(write_batch)
@@ -51,25 +51,27 @@ def start_store(
 
 
 def _versions(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """All versions that may count, with their places, and the number of the last batch among them."""
+    """The versions that count, with their places, and the number of the last batch among them."""
     bases, batches = _complete(spark, root, "base", "through"), _complete(spark, root, "batches", "batch_id")
     through = bases[-1] if bases else -1
     paths = [f"{root}/batches/batch_id={n}" for n in batches if n > through]
     rows = spark.read.parquet(*paths) if paths else None
     if bases:
         base = spark.read.parquet(f"{root}/base/through={through}")
-        rows = base if rows is None else rows.unionByName(base)
-    return rows, max([through, *batches])
+        if rows is None:
+            return base, through  # Holds one version of each record already.
+        rows = rows.unionByName(base)
+    return None if rows is None else newest_versions(rows), max([through, *batches])
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame | None:
     """The store rows as of the last finished batch, or None before the first."""
     rows, _ = _versions(spark, root)
-    return None if rows is None else _newest(rows).drop(PLACE)
+    return None if rows is None else rows.drop(PLACE)
 
 
 def compact(spark: SparkSession, root: str) -> None:
     """Merge all finished batches into one base, partitioned by day."""
     rows, through = _versions(spark, root)
     if rows is not None and through not in _complete(spark, root, "base", "through"):
-        _newest(rows).write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/base/through={through}")
+        rows.write.mode("overwrite").partitionBy("run_date").parquet(f"{root}/base/through={through}")

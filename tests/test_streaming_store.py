@@ -1,11 +1,12 @@
 """The streaming store against the batch ingest, over restarts, replays and versions that come late."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from audience_engine.operators.ods import PLACE, ingest_ods, with_place
-from audience_engine.plans import ingest, streaming_jobs
+from audience_engine.plans import ingest, reports, streaming_jobs
 from audience_engine.streaming.store import compact, read_store, start_store
 
 
@@ -46,3 +47,13 @@ def test_streamed_log_equals_the_store(spark, small_tables):
     want = ingest.ingest_ods(spark, small_tables)
     got = streaming_jobs.stream_ingest_ods(spark, small_tables)
     assert rows_of(got, want.columns) == rows_of(want, want.columns)
+
+
+def test_streams_read_a_log_of_several_files(spark, small_tables, scratch):
+    for name in ("ip_regions", "ip_locations"):
+        os.symlink(f"{small_tables}/{name}.parquet", f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{small_tables}/ad_log.parquet").repartition(3).write.parquet(f"{scratch}/ad_log.parquet")
+    want = ingest.ingest_ods(spark, scratch)
+    assert rows_of(streaming_jobs.stream_ingest_ods(spark, scratch), want.columns) == rows_of(want, want.columns)
+    want = reports.region_counts(spark, scratch)
+    assert rows_of(streaming_jobs.stream_region_counts(spark, scratch), want.columns) == rows_of(want, want.columns)
