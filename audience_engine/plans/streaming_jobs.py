@@ -28,7 +28,7 @@ def stream_region_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the whole log through the regional count; the final counts."""
     root = work_folder(spark, "stream-counts")
     query = start_region_counts(
-        spark, log_stream(spark, tables), read_table(spark, tables, IP_REGIONS), f"{root}/out", f"{root}/checkpoint"
+        log_stream(spark, tables), read_table(spark, tables, IP_REGIONS), f"{root}/out", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return current_counts(spark, f"{root}/out")

@@ -1,118 +1,46 @@
 """Regional record counts kept current while the ad log streams in.
 
-The log is read as a file stream. Each row is enriched with its region by the
-same broadcast range lookup as the batch store. A stateful operator keyed by
-``uuid`` remembers which version of each record is counted (the latest
-``recv_ts``, ties broken by the row's place in its file, as in the batch
-count); when a newer version arrives it emits ``-1`` for the group of the old
-version and ``+1`` for the new one. A streaming aggregation sums these deltas per
-``(report_date, province, city)``, so a record counts once however often and
-in whatever order its versions arrive. State lives in the checkpoint, so a
-restart resumes without double counting.
-
-Each micro-batch's changed group totals are written to
-``<output>/updates/batch_id=<n>``; writing a batch id twice replaces it, which
-keeps replays idempotent. The current counts are the latest total per group.
+The log is read as a file stream. Of every micro-batch, the newest version of
+each record is located by the same range lookup as in the batch store, and
+written once with its arrival time and place in the log, as
+``<output>/versions/batch_id=<n>``. Writing a batch id twice replaces it, so a
+restart from the checkpoint counts nothing double.
+
+Which version of a record counts is settled on reading, over these few columns.
+So a record counts once however often and in whatever order its versions arrive,
+and the stream keeps no state for each record in memory.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.query import StreamingQuery
 
 from audience_engine.operators.ip_lookup import lookup_regions
 from audience_engine.operators.ods import PLACE, with_place
-
-# The state function runs in Python workers; ship this module with it so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from audience_engine.streaming.store import newest_versions
 
 GROUP_COLUMNS = ["report_date", "province", "city"]
-_STATE_SCHEMA = "recv_ts timestamp_ntz, place string, report_date date, province string, city string"
-_DELTA_SCHEMA = "report_date date, province string, city string, delta long"
-
-
-def _versions_to_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["recv_ts", "place"], ascending=[False, False], kind="mergesort")
-    newest = rows.iloc[0]
-    out = []
-    if state.exists:
-        old_ts, old_place, old_date, old_prov, old_city = state.get
-        if (pd.Timestamp(old_ts), old_place) >= (pd.Timestamp(newest["recv_ts"]), newest["place"]):
-            return
-        out.append((old_date, old_prov, old_city, -1))
-    out.append((newest["report_date"], newest["province"], newest["city"], 1))
-    state.update(
-        (
-            pd.Timestamp(newest["recv_ts"]).to_pydatetime(),
-            newest["place"],
-            newest["report_date"],
-            newest["province"],
-            newest["city"],
-        )
-    )
-    yield pd.DataFrame(out, columns=["report_date", "province", "city", "delta"])
-
-
-def region_deltas(log_stream: DataFrame, ip_regions: DataFrame) -> DataFrame:
-    """Streaming ``(report_date, province, city, delta)`` rows from raw log rows."""
-    located = lookup_regions(
-        with_place(log_stream).select("uuid", "recv_ts", F.col(PLACE).alias("place"), F.col("run_date").alias("report_date"), "ip"),
-        "ip",
-        ip_regions,
-    )
-    return located.groupBy("uuid").applyInPandasWithState(
-        _versions_to_deltas,
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
 
 
 def start_region_counts(
-    spark: SparkSession,
-    log_stream: DataFrame,
-    ip_regions: DataFrame,
-    output: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-):
+    log_stream: DataFrame, ip_regions: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Start the streaming count; returns the running ``StreamingQuery``."""
-    totals = region_deltas(log_stream, ip_regions).groupBy(*GROUP_COLUMNS).agg(
-        F.sum("delta").alias("count")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{output}/updates")
+        located = lookup_regions(newest_versions(batch), "ip", ip_regions)
+        located.select("uuid", "recv_ts", PLACE, *GROUP_COLUMNS).write.mode("overwrite").parquet(
+            f"{output}/versions/batch_id={batch_id}"
         )
 
-    writer = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    rows = with_place(log_stream).select("uuid", "recv_ts", PLACE, F.col("run_date").alias("report_date"), "ip")
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The latest total of every group with at least one counted record."""
-    updates = spark.read.parquet(f"{output}/updates")
-    w = Window.partitionBy(*[F.col(c) for c in GROUP_COLUMNS])
-    latest = updates.withColumn("_last", F.max("batch_id").over(w)).where(F.col("batch_id") == F.col("_last"))
-    return latest.where(F.col("count") > 0).select(*GROUP_COLUMNS, F.col("count").cast("bigint").alias("count"))
+    """The records of every region and day, as of the last batch."""
+    versions = spark.read.parquet(f"{output}/versions")
+    return newest_versions(versions).groupBy(*GROUP_COLUMNS).agg(F.count(F.lit(1)).alias("count"))
