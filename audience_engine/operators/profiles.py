@@ -1,8 +1,8 @@
 """User profiles: one per identity component, with all ids and merged tags.
 
-Tags are kept as long ``(record, tag, weight)`` rows until the end: weights
-are summed per ``(component, tag)`` with map-side partial aggregation, and
-arrays are only built from the already-merged rows of each component.
+Each record's tags travel as one list. Weights are summed per ``(component, tag)``,
+those of very large components by many tasks first, and arrays are only built
+from the already-merged rows of each component.
 """
 
 from __future__ import annotations
@@ -11,15 +11,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_engine.functions.text import weight_text
+from audience_engine.session import checkpointed
 
 ID_STRUCT = "array<struct<name:string,value:string>>"
 TAG_STRUCT = "array<struct<tag:string,weight:double>>"
 
 
-def merge_tags(record_tags: DataFrame, record_labels: DataFrame) -> DataFrame:
-    """``(component, tag, weight)``: weights summed over the component's records."""
-    labelled = record_tags.join(record_labels, "record")
-    return labelled.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
+# Records from which on a component's tags are summed by many tasks first.
+LARGE_COMPONENT = 100_000
+
+
+def merge_tags(tags: DataFrame, record_labels: DataFrame) -> DataFrame:
+    """``(component, tag, weight)``: weights summed over the component's records.
+
+    ``tags`` are ``(component, tags, weight)`` rows, one for each record or a few. They are brought
+    together by component as they are, and spread over their tags only there.
+    """
+
+    def summed(lists: DataFrame) -> DataFrame:
+        long = lists.select("component", F.explode("tags").alias("tag"), "weight")
+        return long.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
+
+    sizes = record_labels.groupBy("component").count()
+    large = checkpointed(sizes.where(F.col("count") >= LARGE_COMPONENT).select("component"))
+    if not large.isEmpty():
+        large = F.broadcast(large)
+        shrunk = summed(tags.join(large, "component", "left_semi")).select("component", F.array("tag").alias("tags"), "weight")
+        tags = tags.join(large, "component", "left_anti").unionByName(shrunk)
+    return summed(tags.repartition("component"))
 
 
 def merge_ids(id_labels: DataFrame, record_labels: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def users_without_shared(
     ``user_id`` is the smallest record id linked to a record, and ``shared_ids``
     counts the shared identifiers it carries.
     """
+    edges = checkpointed(edges)
     # Stored before it is joined back, so that the join can split an identifier on a third of the records.
     shared = checkpointed(shared_identifiers(edges, most_values).withColumn("shared", F.lit(True)))
     marked = checkpointed(edges.join(shared, ["name", "value"], "left"))

@@ -34,7 +34,8 @@ def audience_export(
     one; a re-run replaces it, even by an empty list.
     """
     graph, tags = tagged_graph(spark, tables)
-    wanted = prof.merge_tags(tags.where(F.col("tag").isin(audience_tags(audiences))), graph.record_labels)
+    asked = F.filter("tags", lambda tag: tag.isin(audience_tags(audiences)))
+    wanted = prof.merge_tags(tags.withColumn("tags", asked).where(F.size("tags") > 0), graph.record_labels)
     chosen = checkpointed(members(wanted, audiences))
     lists = chosen.join(graph.id_labels, "component").select(
         "audience", F.col("component").alias("main_id"), "name", "value"
