@@ -68,6 +68,19 @@ def test_rounds_over_many_tasks_match_union_find(spark, monkeypatch):
     assert got == {i: 0 for i in range(1, 61)} | {100 + i: 100 for i in range(1, 40)}
 
 
+def test_rounds_leave_out_nodes_tied_to_one_other(spark, monkeypatch):
+    monkeypatch.setattr(idg, "EDGES_PER_TASK", 0)
+    seen = []
+    large_star = idg._large_star
+    monkeypatch.setattr(idg, "_large_star", lambda edges: seen.append(edges.count()) or large_star(edges))
+    # Two hubs with 50 nodes each, and one node tied to both.
+    edges = [(hub, hub + i) for hub in (100, 200) for i in range(1, 51)] + [(100, 201)]
+    df = spark.createDataFrame(edges, "src long, dst long").repartition(5)
+    got = {r["src"]: r["dst"] for r in idg.star_components(df).collect()}
+    assert got == dict.fromkeys([*range(101, 151), *range(200, 251)], 100)
+    assert max(seen) < 10
+
+
 def test_long_chain_and_cycle(spark):
     n = 300
     records = [f"r{i:04d}" for i in range(n)]
