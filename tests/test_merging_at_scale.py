@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from audience_engine.operators import ods, profiles
+from audience_engine.operators import ods, profile_text, profiles
+from audience_engine.plans.profiles import History
 from audience_engine.session import checkpointed
 
 
@@ -18,6 +19,19 @@ def test_tags_of_large_components_are_summed_like_others(spark, monkeypatch):
         assert sorted(tuple(r) for r in profiles.merge_tags(tags, labels).collect()) == want
 
 
+def test_earlier_profiles_stay_one_row_until_merged(spark, monkeypatch):
+    schema = "main_id string, ids array<struct<name:string,value:string>>, tags array<struct<tag:string,weight:double>>"
+    earlier = History.from_profiles(spark.createDataFrame([("a", [("mac", "1")], [("x", 2.0), ("y", 4.0)]), ("b", [], [])], schema))
+    assert earlier.tags.count() == 2
+    lists = profile_text.decay_lists(earlier.tags, 0.5).withColumnRenamed("main_id", "component")
+    records = spark.createDataFrame([("a", ["x", "z"], 1.0)], "component string, tags array<string>, weight double")
+    labels = spark.createDataFrame([("a", "a"), ("b", "b"), ("r", "a")], "record string, component string")
+    for size in (profiles.LARGE_COMPONENT, 1):
+        monkeypatch.setattr(profiles, "LARGE_COMPONENT", size)
+        merged = profiles.merge_tags(records.unionByName(lists, allowMissingColumns=True), labels)
+        assert sorted(tuple(r) for r in merged.collect()) == [("a", "x", 2.0), ("a", "y", 2.0), ("a", "z", 1.0)]
+
+
 def test_only_repeated_records_are_looked_at_again(spark, monkeypatch):
     rows = [("a", 1, "p1"), ("a", 2, "p2"), ("b", 1, "p3"), ("c", 3, "p4"), ("c", 3, "p5"), (None, 1, "p6"), (None, 2, "p7")]
     log = spark.createDataFrame(rows, f"uuid string, recv_ts int, {ods.PLACE} string").withColumn("own", F.col(ods.PLACE))
