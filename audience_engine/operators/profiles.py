@@ -7,6 +7,8 @@ from the already-merged rows of each component.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,40 +84,48 @@ def tag_value(tag: Column) -> Column:
     return F.when(pos > 0, F.substr(tag, pos + 1, F.length(tag))).otherwise(F.lit(""))
 
 
+def _by_first_field(items: Column, text: Callable[[Column], Column]) -> Column:
+    """``(field, text)`` for each run of structs with the same ``field`` in an array, which is sorted first."""
+
+    def fields(ordered: Column) -> Column:
+        positions = F.when(F.size(ordered) > 0, F.sequence(F.lit(1), F.size(ordered))).otherwise(F.array().cast("array<int>"))
+        starts = F.filter(
+            positions, lambda i: (i == 1) | (F.get(ordered, i - 1)["field"] != F.get(ordered, F.greatest(i - 2, F.lit(0)))["field"])
+        )
+        ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts), F.lit(1))), F.array(F.size(ordered) + 1))
+        return F.zip_with(
+            starts,
+            F.slice(ends, 1, F.size(starts)),
+            lambda start, end: F.struct(
+                F.get(ordered, start - 1)["field"].alias("field"), text(F.slice(ordered, start, end - start)).alias("text")
+            ),
+        )
+
+    # As the argument of a function, the array is sorted once and not again for each of its items.
+    return F.get(F.transform(F.array(F.sort_array(items)), fields), F.lit(0))
+
+
 def profile_documents(profiles: DataFrame) -> DataFrame:
     """``(main_id, doc)``: a sparse map with one field per id name and tag family.
 
     An id field holds the smallest value under that name; a family field holds
-    ``value:weight`` items sorted by value, joined by ','.
+    ``value:weight`` items sorted by value, joined by ','. Each document is
+    made from its own row, without a shuffle.
     """
-    id_fields = profiles.select("main_id", F.explode("ids").alias("e")).groupBy(
-        "main_id", F.col("e.name").alias("field")
-    ).agg(F.min("e.value").alias("text"))
-    tag_rows = profiles.select("main_id", F.explode("tags").alias("e")).select(
-        "main_id", F.col("e.tag").alias("tag"), F.col("e.weight").alias("weight")
-    )
-    tag_rows = tag_rows.select(
-        "main_id",
-        tag_family(F.col("tag")).alias("field"),
-        tag_value(F.col("tag")).alias("value"),
-        weight_text(F.col("weight")).alias("w"),
-    )
-    tag_fields = tag_rows.groupBy("main_id", "field").agg(
-        F.array_join(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("value", "w"))),
-                lambda e: F.concat(e["value"], F.lit(":"), e["w"]),
-            ),
-            ",",
-        ).alias("text")
-    )
-    fields = id_fields.unionByName(tag_fields)
-    docs = fields.groupBy("main_id").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("field", "text")))).alias("doc")
+    ids = F.transform("ids", lambda e: F.struct(e["name"].alias("field"), e["value"].alias("value")))
+    tags = F.transform(
+        "tags",
+        lambda e: F.struct(
+            tag_family(e["tag"]).alias("field"), tag_value(e["tag"]).alias("value"), weight_text(e["weight"]).alias("w")
+        ),
     )
-    return profiles.select("main_id").join(docs, "main_id", "left").select(
-        "main_id", F.coalesce(F.col("doc"), F.create_map().cast("map<string,string>")).alias("doc")
+    fields = F.concat(
+        _by_first_field(ids, lambda run: F.get(run, F.lit(0))["value"]),
+        _by_first_field(
+            tags, lambda run: F.array_join(F.transform(run, lambda e: F.concat(e["value"], F.lit(":"), e["w"])), ",")
+        ),
     )
+    return profiles.select("main_id", F.map_from_entries(F.sort_array(fields)).alias("doc"))
 
 
 def documents_json(documents: DataFrame) -> DataFrame:

@@ -32,6 +32,18 @@ def test_earlier_profiles_stay_one_row_until_merged(spark, monkeypatch):
         assert sorted(tuple(r) for r in merged.collect()) == [("a", "x", 2.0), ("a", "y", 2.0), ("a", "z", 1.0)]
 
 
+def test_documents_are_made_within_each_profile(spark):
+    schema = "main_id string, ids array<struct<name:string,value:string>>, tags array<struct<tag:string,weight:double>>"
+    # "F!q" sorts between "F" and "F@a", though both of these are of family F.
+    tags = [("F", 1.0), ("F!q@1", 2.0), ("F@a", 3.5), ("KW@b@c", 1.0), ("KW@a", 0.0001)]
+    rows = [("a", [("imei", "2"), ("imei", "1"), ("mac", "x")], tags), ("b", [], [])]
+    docs = profiles.profile_documents(spark.createDataFrame(rows, schema).repartition(2).localCheckpoint())
+    assert {r["main_id"]: r["doc"] for r in docs.collect()} == {
+        "a": {"imei": "1", "mac": "x", "F": ":1.0,a:3.5", "F!q": "1:2.0", "KW": "a:0.0001,b@c:1.0"}, "b": {},
+    }
+    assert "Exchange" not in docs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_repeated_records_are_looked_at_again(spark, monkeypatch):
     rows = [("a", 1, "p1"), ("a", 2, "p2"), ("b", 1, "p3"), ("c", 3, "p4"), ("c", 3, "p5"), (None, 1, "p6"), (None, 2, "p7")]
     log = spark.createDataFrame(rows, f"uuid string, recv_ts int, {ods.PLACE} string").withColumn("own", F.col(ods.PLACE))
