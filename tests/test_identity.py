@@ -171,3 +171,13 @@ def test_star_forest_check(spark):
     assert idg._is_star_forest(forest)
     assert not idg._is_star_forest(two_centres)
     assert not idg._is_star_forest(chain)
+
+
+def test_each_task_passes_on_one_node_of_an_identifier(spark):
+    edges = spark.range(4000).selectExpr("id as node", "'imei' as name", "if(id % 4 = 0, '000', cast(id div 8 as string)) as value")
+    met = idg._meet_in_tasks(edges.repartition(3), ["name", "value"]).collect()
+    assert sum(r["value"] == "000" for r in met) == 3
+    ids, links = idg.linked_nodes(edges.repartition(3), ["name", "value"])
+    assert {r["value"]: r["first"] for r in ids.collect()} == {"000": 0} | {str(i): 8 * i + 1 for i in range(500)}
+    got = {r["src"]: r["dst"] for r in idg.star_components(links).collect()}
+    assert got == {n: 0 if n % 4 == 0 else n // 8 * 8 + 1 for n in range(4000) if n and n % 8 != 1}

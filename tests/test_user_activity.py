@@ -11,9 +11,10 @@ from statistics import median
 
 from pyspark.sql import functions as F
 
+from audience_engine.operators import identity as idg
 from audience_engine.operators import overlap, trends
 from audience_engine.operators.sessions import sessions
-from audience_engine.operators.shared_ids import users_without_shared
+from audience_engine.operators.shared_ids import shared_identifiers, split_users, users_without_shared
 
 
 def linked(edges, records):
@@ -59,6 +60,19 @@ def test_shared_identifiers_link_nothing(spark):
         }
 
 
+def test_identifiers_are_compared_by_number(spark):
+    edges = spark.createDataFrame([(n, "imei", 1) for n in range(5)] + [(n, "mac", 10 + n) for n in range(5)], "node long, name string, identifier long")
+    assert [r["identifier"] for r in shared_identifiers(edges).collect()] == [1]
+    # The record "a" is in the log and a stored profile, and names one identifier in both.
+    nodes = spark.createDataFrame([("a", 0), ("a", 1), ("b", 2), ("c", 4), ("d", 6), ("e", 8)], "record string, node long")
+    names = [(0, "mac", "m0"), (1, "mac", "m0"), (2, "mac", "m1"), (4, "mac", "m2"), (6, "mac", "m3"), (8, "mac", "m3")]
+    carried = spark.createDataFrame(names + [(n, "imei", "000") for n in (0, 1, 2, 4, 6)], "node long, name string, value string")
+    got = split_users(*idg.node_components(nodes, carried), carried).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("a", "a", "a", 1), ("b", "b", "a", 1), ("c", "c", "a", 1), ("d", "d", "a", 1), ("e", "d", "a", 0),
+    ]
+
+
 def test_sessions_end_after_a_pause(spark):
     rnd = random.Random(6)
     start = dt.datetime(2024, 5, 1, 23, 10)
