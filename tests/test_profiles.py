@@ -5,6 +5,7 @@ import os
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from audience_engine.plans import exports, ingest, profiles, tags
 
@@ -131,3 +132,16 @@ def test_profile_cells(spark, tables, built_profiles):
         for tag, w in tag_list:
             want[(main_id, "tags", tag)] = _weight_text(w)
     assert got == want
+
+
+def test_graph_counts_need_no_list_of_edges(spark, monkeypatch):
+    store = spark.createDataFrame(
+        [("a", "i1", "m1"), ("b", "i1", None), ("c", None, "m2")], "uuid string, imei string, mac string"
+    ).withColumn("run_date", F.current_date())
+    # The record "a" is a stored profile too, and names one identifier in both.
+    old = spark.createDataFrame([("a", "(imei->i1),(mac->m2)", "")], "main_id string, ids string, tags string")
+    graph = profiles.build_graph(store, profiles.History.from_text(old))
+    graph.edges = None
+    monkeypatch.setattr(profiles, "_graph", lambda *_: graph)
+    # Records, identifiers, edges, components and the records of the largest.
+    assert tuple(profiles.identity_graph_counts(spark, "").first()) == (3, 3, 5, 1, 3)
