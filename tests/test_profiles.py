@@ -7,7 +7,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from audience_engine.operators import identity as idg
 from audience_engine.plans import exports, ingest, profiles, tags
+from audience_engine.session import checkpointed
 
 
 def _weight_text(w):
@@ -145,3 +147,12 @@ def test_graph_counts_need_no_list_of_edges(spark, monkeypatch):
     monkeypatch.setattr(profiles, "_graph", lambda *_: graph)
     # Records, identifiers, edges, components and the records of the largest.
     assert tuple(profiles.identity_graph_counts(spark, "").first()) == (3, 3, 5, 1, 3)
+
+
+def test_rows_find_their_user_by_number(spark):
+    store = spark.createDataFrame([("a", "i1"), ("b", "i1"), ("c", None)], "uuid string, imei string").withColumn("run_date", F.current_date())
+    store = checkpointed(idg.numbered(store))
+    old = spark.createDataFrame([("b", "(imei->i2)", "")], "main_id string, ids string, tags string")
+    graph = profiles.build_graph(store, profiles.History.from_text(old))
+    rows = store.select(idg.NODE, F.upper("uuid").alias("own"))
+    assert sorted(tuple(r) for r in profiles.with_users(rows, graph).select("own", "component").collect()) == [("A", "a"), ("B", "a"), ("C", "c")]
