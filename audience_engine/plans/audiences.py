@@ -11,8 +11,9 @@ from audience_engine.operators import channel_credit as credits
 from audience_engine.operators import profiles as prof
 from audience_engine.operators.attribution import LOOKBACK_HOURS, last_impressions
 from audience_engine.operators.audiences import Audience, audience_tags, members, resemblance
+from audience_engine.operators.identity import NODE
 from audience_engine.operators.ods import ID_COLUMNS
-from audience_engine.plans.profiles import build_graph, profile_inputs, tagged_graph
+from audience_engine.plans.profiles import build_graph, profile_inputs, tagged_graph, with_users
 from audience_engine.session import checkpointed, work_folder
 from audience_engine.sources import keyed
 
@@ -58,14 +59,13 @@ def _shown_and_clicked(spark: SparkSession, tables: str, columns: Sequence[str]
     """Impressions and clicks with their users: ``uuid, recv_ts, requestmode, advertisersid, component`` and ``columns``."""
     own = ["requestmode", "advertisersid", *columns]
     store, history = profile_inputs(spark, tables, [*ID_COLUMNS, "iseffective", *own], reused=True)
-    users = build_graph(store, history).record_labels.withColumnRenamed("record", "uuid")
     events = store.where("iseffective = 1").where(F.col("requestmode").isin(IMPRESSION, CLICK))
-    return events.select("uuid", "recv_ts", *own).join(users, "uuid")
+    return with_users(events.select(NODE, "uuid", "recv_ts", *own), build_graph(store, history))
 
 
 def click_attribution(spark: SparkSession, tables: str, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """The impression that each click is credited to, across all devices of a user."""
-    events = _shown_and_clicked(spark, tables)
+    events = checkpointed(_shown_and_clicked(spark, tables))
     clicks, impressions = (events.where(F.col("requestmode") == mode) for mode in (CLICK, IMPRESSION))
     return last_impressions(clicks, impressions, ["component", "advertisersid"], lookback_hours).select(
         F.col("uuid").alias("click"), "component", "advertisersid", "impression"
