@@ -61,7 +61,7 @@ def ingest_batch(
 
 def write_store(spark: SparkSession, tables: str, store_path: str) -> DataFrame:
     """Write the store built from the log of ``tables`` and read it back."""
-    return keyed.publish(spark, load_store(spark, tables), store_path, STORE_PARTITIONS)
+    return keyed.publish(spark, load_store(spark, tables, few_repeats=True), store_path, STORE_PARTITIONS)
 
 
 def _batch(spark: SparkSession, tables: str) -> DataFrame:
