@@ -156,3 +156,15 @@ def test_rows_find_their_user_by_number(spark):
     graph = profiles.build_graph(store, profiles.History.from_text(old))
     rows = store.select(idg.NODE, F.upper("uuid").alias("own"))
     assert sorted(tuple(r) for r in profiles.with_users(rows, graph).select("own", "component").collect()) == [("A", "a"), ("B", "a"), ("C", "c")]
+
+
+def test_components_keep_their_labels_when_handled_by_number(spark):
+    rows = [("c", "i1"), ("b", "i1"), ("d", None), (None, "i1"), (None, None)]
+    store = spark.createDataFrame(rows, "uuid string, imei string").withColumn("run_date", F.current_date())
+    old = spark.createDataFrame([("a", "(imei->i1)", ""), ("d", "(imei->i2)", "")], "main_id string, ids string, tags string")
+    graph = profiles.build_graph(store, profiles.History.from_text(old))
+    numbered = graph.by_number()
+    for own, other in ((numbered.record_labels, graph.record_labels), (numbered.id_labels, graph.id_labels)):
+        assert dict(own.dtypes)["component"] == "bigint"
+        assert sorted(map(str, idg.named(own, graph.labels).collect())) == sorted(map(str, other.collect()))
+    assert {tuple(r) for r in graph.record_labels.collect()} == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), (None, None)}
