@@ -55,12 +55,16 @@ def lookalike_audience(spark: SparkSession, tables: str, seed_tag: str = SEED_TA
     return scores.withColumnRenamed("component", "main_id")
 
 
-def _shown_and_clicked(spark: SparkSession, tables: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Impressions and clicks with their users: ``uuid, recv_ts, requestmode, advertisersid, component`` and ``columns``."""
+def _shown_and_clicked(spark: SparkSession, tables: str, columns: Sequence[str] = (), by_number: bool = False) -> DataFrame:
+    """Impressions and clicks with their users: ``uuid, recv_ts, requestmode, advertisersid, component`` and ``columns``.
+
+    Users have a number instead of their label if ``by_number``.
+    """
     own = ["requestmode", "advertisersid", *columns]
     store, history = profile_inputs(spark, tables, [*ID_COLUMNS, "iseffective", *own], reused=True)
     events = store.where("iseffective = 1").where(F.col("requestmode").isin(IMPRESSION, CLICK))
-    return with_users(events.select(NODE, "uuid", "recv_ts", *own), build_graph(store, history))
+    graph = build_graph(store, history)
+    return with_users(events.select(NODE, "uuid", "recv_ts", *own), graph.by_number() if by_number else graph)
 
 
 def click_attribution(spark: SparkSession, tables: str, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
@@ -74,6 +78,6 @@ def click_attribution(spark: SparkSession, tables: str, lookback_hours: int = LO
 
 def channel_credit(spark: SparkSession, tables: str) -> DataFrame:
     """The credit of each channel for the clicks of users who saw the advertiser's ads there before."""
-    events = _shown_and_clicked(spark, tables, ["channelid"]).where("advertisersid is not null")
+    events = _shown_and_clicked(spark, tables, ["channelid"], by_number=True).where("advertisersid is not null")
     marked = events.withColumns({"clicked": F.col("requestmode") == CLICK, "channel": F.col("channelid")})
     return credits.channel_credit(marked, ["component", "advertisersid"]).withColumnRenamed("channel", "channelid")
