@@ -11,7 +11,7 @@ from audience_engine.operators import channel_credit as credits
 from audience_engine.operators import profiles as prof
 from audience_engine.operators.attribution import LOOKBACK_HOURS, last_impressions
 from audience_engine.operators.audiences import Audience, audience_tags, members, resemblance
-from audience_engine.operators.identity import NODE
+from audience_engine.operators.identity import NODE, named
 from audience_engine.operators.ods import ID_COLUMNS
 from audience_engine.plans.profiles import build_graph, profile_inputs, tagged_graph, with_users
 from audience_engine.session import checkpointed, work_folder
@@ -38,7 +38,7 @@ def audience_export(
     asked = F.filter("tags", lambda tag: tag.isin(audience_tags(audiences)))
     wanted = prof.merge_tags(tags.withColumn("tags", asked).where(F.size("tags") > 0), graph.record_labels)
     chosen = checkpointed(members(wanted, audiences))
-    lists = chosen.join(graph.id_labels, "component").select(
+    lists = named(chosen.join(graph.id_labels, "component"), graph.labels).select(
         "audience", F.col("component").alias("main_id"), "name", "value"
     )
     names = spark.createDataFrame([(audience.name,) for audience in audiences], "audience string")
@@ -52,7 +52,7 @@ def lookalike_audience(spark: SparkSession, tables: str, seed_tag: str = SEED_TA
     graph, tags = tagged_graph(spark, tables)
     merged = checkpointed(prof.merge_tags(tags, graph.record_labels))
     scores = resemblance(graph.record_labels.select("component").distinct(), merged, seed_tag)
-    return scores.withColumnRenamed("component", "main_id")
+    return named(scores, graph.labels).withColumnRenamed("component", "main_id")
 
 
 def _shown_and_clicked(spark: SparkSession, tables: str, columns: Sequence[str] = (), by_number: bool = False) -> DataFrame:
